@@ -16,6 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators import checks, profile
 from keyloom.operators import generate as gen
 from keyloom.plans import graph, rules, scenarios, volumes
 from keyloom.plans.spec import load_schema_spec
@@ -151,3 +152,88 @@ def type_rule_values(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("array column %s.%s is not generated", table, column)
 
     return gen.rule_values_frame(tenant_generator(spark, data_dir, n), rules.TYPE_RULES, n, refused)
+
+
+def _bank(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from keyloom.sources.tables import load_bank
+
+    return load_bank(spark, data_dir)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_row_counts(_bank(spark, data_dir), load(spark, data_dir, "live_counts"), BANK_SCHEMA)
+
+
+def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_null_rates(_bank(spark, data_dir))
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_profile(_bank(spark, data_dir))
+
+
+def numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_quartiles(_bank(spark, data_dir))
+
+
+def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_quartiles(_bank(spark, data_dir))
+
+
+def boolean_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _bank(spark, data_dir)
+    return profile.boolean_share({t: tables[t] for t in ("bank_customer", "bank_account")})
+
+
+def date_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.date_range_profile(_bank(spark, data_dir))
+
+
+def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.categorical_profile(_bank(spark, data_dir))
+
+
+def _declared_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA).select(
+        "table_name", "column_name", F.col("character_maximum_length").alias("max_length")
+    )
+
+
+def high_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.high_cardinality_profile(_bank(spark, data_dir), _declared_lengths(spark, data_dir))
+
+
+def _key_columns(spark: SparkSession, data_dir: str) -> list[tuple[str, str, str]]:
+    out = []
+    for c in checks.declared_keys(load(spark, data_dir, "catalog_keys"), BANK_SCHEMA):
+        role = {"PRIMARY KEY": "primary", "FOREIGN KEY": "foreign"}.get(c["constraint_type"])
+        if role:
+            out.extend((c["table_name"], col, role) for col in c["key_columns"])
+    return sorted(set(out))
+
+
+def key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.key_counts(_bank(spark, data_dir), _key_columns(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_distinct_counts(_bank(spark, data_dir))
+
+
+def profile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    sample, _ = profile.profile_sample(load(spark, data_dir, "stmt_entry"), SEED, "stmt_entry")
+    return sample
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_primary_keys(_bank(spark, data_dir), checks.declared_keys(load(spark, data_dir, "catalog_keys"), BANK_SCHEMA))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(_bank(spark, data_dir), checks.declared_keys(load(spark, data_dir, "catalog_keys"), BANK_SCHEMA))
+
+
+def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_column_constraints(
+        _bank(spark, data_dir), checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA)
+    )
