@@ -20,7 +20,9 @@ from keyloom.operators import checks, profile
 from keyloom.operators import generate as gen
 from keyloom.plans import graph, rules, scenarios, volumes
 from keyloom.plans.spec import load_schema_spec
-from keyloom.sources import catalog
+from keyloom.config import run_dir
+from keyloom.operators import audit
+from keyloom.sources import catalog, csv, scan
 from keyloom.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -237,3 +239,77 @@ def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_column_constraints(
         _bank(spark, data_dir), checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA)
     )
+
+
+def csv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv.csv_encode(load(spark, data_dir, "bank_account"))
+
+
+def export_bank_csv(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write each bank table as one headed CSV file under ``out_dir``; returns file paths."""
+    paths = {}
+    for name, df in _bank(spark, data_dir).items():
+        target = f"{out_dir}/{name}.csv"
+        csv.export_table(df, f"{out_dir}/_parts/{name}", target)
+        paths[name] = target
+    csv.remove_own(spark, f"{out_dir}/_parts")
+    return paths
+
+
+def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = run_dir(spark, "csv")
+    paths = export_bank_csv(spark, data_dir, out_dir)
+    rows = []
+    for name, path in paths.items():
+        head, _ = csv.header_of(spark, path)
+        rows.append((name, csv.read_csv(spark, path).count(), head))
+    return spark.createDataFrame(rows, "table_name string, data_rows bigint, header string")
+
+
+def compact_csv_chunks(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+    """Write stmt_entry as ``chunks`` headed chunk files of contiguous rows, then merge them."""
+    out_dir = run_dir(spark, "chunks")
+    df = load(spark, data_dir, "stmt_entry").withColumn("_pos", F.col("_metadata.row_index"))
+    total = df.count()
+    per = -(-total // chunks)
+    paths = []
+    for i in range(chunks):
+        part = df.where((F.col("_pos") >= i * per) & (F.col("_pos") < (i + 1) * per)).orderBy("_pos").drop("_pos")
+        target = f"{out_dir}/chunk_{i:05d}.csv"
+        csv.export_table(part, f"{out_dir}/_parts/{i}", target)
+        paths.append(target)
+    merged = f"{out_dir}/stmt_entry.csv"
+    csv.merge_chunk_files(spark, paths, merged)
+    head, header_lines = csv.header_of(spark, merged)
+    data_rows = csv.read_csv(spark, merged).count()
+    return spark.createDataFrame(
+        [("stmt_entry", data_rows, chunks, header_lines)], "table_name string, data_rows bigint, chunks int, header_lines int"
+    )
+
+
+def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = run_dir(spark, "audit")
+    return audit.write_with_audit(spark, _bank(spark, data_dir), out_dir, f"{out_dir}/_audit")
+
+
+def _declared_types(spark: SparkSession, data_dir: str) -> dict[str, list[tuple[str, str]]]:
+    rows = (
+        catalog.read_catalog_schema(load(spark, data_dir, "catalog_columns"))
+        .where(F.col("table_schema") == BANK_SCHEMA)
+        .orderBy("table_name", "ordinal_position")
+        .collect()
+    )
+    out: dict[str, list[tuple[str, str]]] = {}
+    for r in rows:
+        out.setdefault(r["table_name"], []).append((r["column_name"], r["spark_type"]))
+    return out
+
+
+def scan_with_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    declared = _declared_types(spark, data_dir)
+    tables = _bank(spark, data_dir)
+    parts = [scan.scan_report(t, tables[t], cols) for t, cols in declared.items() if t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
