@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from keyloom.operators import checks, profile
@@ -21,7 +22,7 @@ from keyloom.operators import generate as gen
 from keyloom.plans import graph, rules, scenarios, volumes
 from keyloom.plans.spec import load_schema_spec
 from keyloom.config import run_dir
-from keyloom.operators import audit
+from keyloom.operators import audit, synthesize
 from keyloom.sources import catalog, csv, scan
 from keyloom.sources.tables import load
 
@@ -313,3 +314,138 @@ def scan_with_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _synth_column(spark: SparkSession, data_dir: str, table: str, column: str, seed: int = SEED) -> DataFrame:
+    """Values for one column drawn from the profile of the stored column, as many as it has rows."""
+    source = load(spark, data_dir, table).select(column)
+    prof = synthesize.column_profiles(source, table).collect()[0]
+    n = prof["sampled_rows"]
+    rid = F.col("row_id")
+    value = synthesize.value_for(prof, f"{seed}:{table}:{column}:synth", rid)
+    dtype = source.schema[column].dataType
+    if prof["kind"] in ("categorical", "high_cardinality"):
+        value = value.cast("string")
+    elif prof["kind"] == "numeric":
+        value = value.cast("double")
+    else:
+        value = value.cast(dtype if prof["kind"] != "date" else T.DateType())
+    return spark.range(1, n + 1, 1, gen.partitions_for(spark, n)).withColumnRenamed("id", "row_id").select("row_id", value.alias("value"))
+
+
+def synth_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synth_column(spark, data_dir, "stmt_entry", "txn_code")
+
+
+def synth_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synth_column(spark, data_dir, "stmt_entry", "narrative")
+
+
+def synth_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synth_column(spark, data_dir, "bank_account", "interest_rate")
+
+
+def synth_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synth_column(spark, data_dir, "bank_account", "is_joint")
+
+
+def synth_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synth_column(spark, data_dir, "bank_account", "open_date")
+
+
+def learn_profiles(spark: SparkSession, tables: dict[str, DataFrame], store: str, seed: int = SEED) -> DataFrame:
+    """Sample each table by the size rule, profile its columns and store the profile table."""
+    parts = []
+    for name, df in tables.items():
+        try:
+            sample, _ = profile.profile_sample(df, seed, name)
+            parts.append(synthesize.column_profiles(sample, name).where(F.col("sampled_rows") > 0))
+        except Exception:
+            log.exception("profiling %s failed; skipped", name)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out.write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
+def learn_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = learn_profiles(spark, _bank(spark, data_dir), run_dir(spark, "profile"))
+    return stored.select("table_name", "column_name", "kind", "sampled_rows", "null_rate", "distinct_values")
+
+
+def _not_null_columns(spark: SparkSession, data_dir: str, table: str) -> set[str]:
+    rows = checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA).where(
+        (F.col("table_name") == table) & (F.col("is_nullable") == "NO")
+    ).select("column_name").collect()
+    return {r[0] for r in rows}
+
+
+def synthesize_accounts(spark: SparkSession, data_dir: str, n: int, seed: int = SEED) -> DataFrame:
+    """Accounts like the stored ones: profile, store the profile, generate from the stored profile."""
+    accounts = load(spark, data_dir, "bank_account")
+    store = run_dir(spark, "synth-profile")
+    stored = learn_profiles(spark, {"bank_account": accounts}, store, seed)
+    prof = {r["column_name"]: r for r in stored.collect()}
+    not_null = _not_null_columns(spark, data_dir, "bank_account")
+    numbered, total = gen.number_keys(load(spark, data_dir, "bank_customer"), "customer_id")
+    owners = gen.attach_keys(spark, numbered, total, n, f"{seed}:bank_account:customer_id:attach").withColumnRenamed(
+        "key", "customer_id"
+    )
+    rid = F.col("row_id")
+    cols = []
+    for f in accounts.schema.fields:
+        if f.name == "account_id":
+            cols.append(rid.cast(f.dataType).alias(f.name))
+        elif f.name == "customer_id":
+            cols.append(F.col("customer_id"))
+        else:
+            v = synthesize.value_for(prof[f.name], f"{seed}:bank_account:{f.name}:synth", rid, f.name in not_null)
+            cols.append(synthesize.cast_to(v, f.dataType).alias(f.name))
+    return owners.select(*cols)
+
+
+def synthesize_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synthesize_accounts(spark, data_dir, _count(spark, data_dir, "bank_account"))
+
+
+def _shares(top: Column, total: Column) -> Column:
+    return F.map_from_entries(
+        F.transform(top, lambda x: F.struct(x["value"], x["value_count"].cast("double") / total.cast("double")))
+    )
+
+
+def profile_roundtrip_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = load(spark, data_dir, "bank_account")
+    copy = synthesize_accounts(spark, data_dir, source.count())
+    src = synthesize.column_profiles(source, "bank_account").alias("s")
+    cpy = synthesize.column_profiles(copy, "bank_account").alias("c")
+    joined = src.join(cpy, "column_name").where(~F.col("column_name").isin("account_id", "customer_id"))
+    s_map = _shares(F.col("s.top_values"), F.col("s.non_null"))
+    c_map = _shares(F.col("c.top_values"), F.col("c.non_null"))
+    values = F.array_union(F.map_keys(s_map), F.map_keys(c_map))
+    categorical = F.aggregate(
+        values,
+        F.lit(0.0),
+        lambda acc, v: acc + F.abs(F.coalesce(F.element_at(s_map, v), F.lit(0.0)) - F.coalesce(F.element_at(c_map, v), F.lit(0.0))),
+    ) / F.lit(2.0)
+    span = F.col("s.max_value") - F.col("s.min_value")
+    numeric = F.when(span > 0, F.abs(F.col("s.mean") - F.col("c.mean")) / span).otherwise(F.lit(0.0))
+    boolean = F.abs(F.col("s.true_share") - F.col("c.true_share"))
+    days = F.datediff(F.col("s.latest_day"), F.col("s.earliest_day"))
+    date = F.when(days > 0, F.abs(F.col("s.mean_day") - F.col("c.mean_day")) / days).otherwise(F.lit(0.0))
+    kind = F.col("s.kind")
+    distance = (
+        F.when(kind.isin("categorical", "high_cardinality"), categorical)
+        .when(kind == "numeric", numeric)
+        .when(kind == "boolean", boolean)
+        .when(kind == "date", date)
+        .otherwise(F.lit(0.0))
+    )
+    return joined.select(
+        "column_name",
+        kind.alias("kind"),
+        F.col("s.null_rate").alias("source_null_rate"),
+        F.col("c.null_rate").alias("copy_null_rate"),
+        F.round(distance, 6).alias("distance"),
+    )

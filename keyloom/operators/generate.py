@@ -290,3 +290,50 @@ def key_frame(generator: Generator, tables: list[str], n: int) -> DataFrame:
 def row_hash_sum(df: DataFrame) -> Column:
     """Order-free fingerprint of a table: the sum of 64-bit hashes of all its rows."""
     return F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)"))
+
+
+KEY_BUCKETS = 4096
+
+
+def number_keys(keys: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Distinct non-NULL keys numbered 1..K, independent of row order and layout.
+
+    Keys are spread over a fixed number of hash buckets, numbered within each
+    bucket by value, and shifted by the running count of earlier buckets, so
+    no task ever numbers all keys.
+    """
+    distinct = keys.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).distinct()
+    bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)))
+    from pyspark.sql import Window
+
+    within = bucketed.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy("key")))
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_off", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    total = sizes.agg(F.sum("_n")).collect()[0][0] or 0
+    numbered = within.join(F.broadcast(offsets.select("_b", F.coalesce("_off", F.lit(0)).alias("_off"))), "_b").select(
+        (F.col("_off") + F.col("_i")).alias("idx"), "key"
+    )
+    return numbered, int(total)
+
+
+def attach_keys(spark: SparkSession, numbered: DataFrame, total: int, n: int, key: str) -> DataFrame:
+    """Child rows 1..n, each joined to a uniformly drawn member of the numbered keys."""
+    if total <= 0:
+        raise GenerationError("the parent holds no keys")
+    rid = F.col(ROW_ID)
+    child = spark.range(1, n + 1, 1, partitions_for(spark, n)).withColumnRenamed("id", ROW_ID).select(
+        rid.alias("row_id"), rand_int(key, rid, 1, total).alias("idx")
+    )
+    return child.join(numbered, "idx").select("row_id", F.col("key"))
+
+
+def inject_nulls(df: DataFrame, columns: list[str], probability: float, key: str, row_key: Column) -> DataFrame:
+    """Blank each cell of ``columns`` with ``probability``, keyed by row identity and column."""
+    out = []
+    for name in df.columns:
+        if name in columns:
+            u = uniform(f"{key}:{name}", row_key)
+            out.append(F.when(u >= F.lit(probability), F.col(name)).alias(name))
+        else:
+            out.append(F.col(name))
+    return df.select(*out)
