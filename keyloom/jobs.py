@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import checks, profile
 from keyloom.operators import generate as gen
-from keyloom.plans import graph, rules, scenarios, volumes
+from keyloom.plans import drift, graph, rules, scenarios, volumes
 from keyloom.plans.spec import load_schema_spec
 from keyloom.config import run_dir
-from keyloom.operators import audit, synthesize
-from keyloom.sources import catalog, csv, scan
+from keyloom.operators import audit, runs, synthesize
+from keyloom.sources import catalog, csv, jdbc, scan
 from keyloom.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -449,3 +449,286 @@ def profile_roundtrip_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("c.null_rate").alias("copy_null_rate"),
         F.round(distance, 6).alias("distance"),
     )
+
+
+def _tenant_spec(spark: SparkSession, data_dir: str, schema: str = TENANT_SCHEMA):
+    cc, ck = _cat(spark, data_dir)
+    return load_schema_spec(cc, ck, load(spark, data_dir, "domain_rules"), schema, PROFILE)
+
+
+def _single_key_tables(spec, predicate) -> list[str]:
+    out = []
+    for t in spec.order():
+        if len(t.primary_key) == 1:
+            c = t.column(t.primary_key[0])
+            if predicate(t, c):
+                out.append(t.name)
+    return out
+
+
+def _keys_query(spark: SparkSession, data_dir: str, predicate, seed: int = SEED) -> DataFrame:
+    """Keys of qualifying tables for row ids 1..n, n as many as the stored accounts.
+
+    Text keys cannot hold more ids than their declared length has digits, so
+    n stops at the largest count that every qualifying key can hold.
+    """
+    n = _count(spark, data_dir, "bank_account")
+    spec = _tenant_spec(spark, data_dir)
+    tables = _single_key_tables(spec, predicate)
+    for name in tables:
+        c = spec.tables[name].column(spec.tables[name].primary_key[0])
+        if c.udt in ("varchar", "bpchar", "text"):
+            n = min(n, 10 ** (c.max_length or 20) - 1)
+    g = gen.Generator(spark, spec, {t: n for t in spec.tables}, gen.Settings(seed=seed, as_of=AS_OF))
+    frames = gen.key_frame(g, tables, n)
+    if not frames:
+        return spark.createDataFrame([], "table_name string, row_id bigint, key_value string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _no_fk(t, c) -> bool:
+    return t.fk_for(c.name, include_deferred=True) is None and not any(c.name in fk.columns for fk in t.foreign_keys)
+
+
+def pk_sequence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("int2", "int4", "int8") and _no_fk(t, c)).select(
+        "table_name", "row_id", F.col("key_value").cast("bigint")
+    )
+
+
+def pk_prefixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("varchar", "bpchar", "text") and _no_fk(t, c))
+
+
+def pk_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt == "uuid")
+
+
+def one_to_one_child_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children keyed wholly by a foreign key to an integer-keyed parent take parent i for row i."""
+    m = _count(spark, data_dir, "bank_account")
+    n = m
+    spec = _tenant_spec(spark, data_dir)
+
+    def qualifies(t, c) -> bool:
+        fk = t.fk_for(c.name)
+        if fk is None or fk.ref_table not in spec.tables:
+            return False
+        parent = spec.tables[fk.ref_table]
+        return len(parent.primary_key) == 1 and parent.column(parent.primary_key[0]).udt in ("int2", "int4", "int8") and _no_fk(
+            parent, parent.column(parent.primary_key[0])
+        )
+
+    tables = _single_key_tables(spec, qualifies)
+    if n > m:
+        raise gen.GenerationError(f"{n} children need {n} parents but there are {m}")
+    g = gen.Generator(spark, spec, {t: m for t in spec.tables}, gen.Settings(seed=SEED, as_of=AS_OF))
+    frames = gen.key_frame(g, tables, n)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "row_id", F.col("key_value").cast("bigint"))
+
+
+def fk_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement entries drawing their account among m generated accounts, without a join."""
+    m = _count(spark, data_dir, "bank_account")
+    n = _count(spark, data_dir, "stmt_entry")
+    g = bank_generator(spark, data_dir, m, _count(spark, data_dir, "bank_customer"))
+    g.sizes["stmt_entry"] = n
+    t = g.spec.tables["stmt_entry"]
+    rid = F.col(gen.ROW_ID)
+    return spark.range(1, n + 1, 1, gen.partitions_for(spark, n)).withColumnRenamed("id", gen.ROW_ID).select(
+        rid.alias("row_id"), g.cell(t, t.column("account_id"), rid).alias("account_id")
+    )
+
+
+def fk_attach(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Child rows, as many as stored entries, drawing keys of the stored accounts."""
+    n = _count(spark, data_dir, "stmt_entry")
+    numbered, total = gen.number_keys(load(spark, data_dir, "bank_account"), "account_id")
+    return gen.attach_keys(spark, numbered, total, n, f"{seed}:stmt_entry:account_id:attach").select(
+        "row_id", F.col("key").alias("account_id")
+    )
+
+
+def inject_nulls(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    entries = load(spark, data_dir, "stmt_entry")
+    decl = checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA).where(
+        (F.col("table_name") == "stmt_entry") & (F.col("is_nullable") == "YES")
+    ).select("column_name").collect()
+    keys = {c for k in checks.declared_keys(load(spark, data_dir, "catalog_keys"), BANK_SCHEMA)
+            if k["table_name"] == "stmt_entry" for c in k["key_columns"]}
+    cols = [r[0] for r in decl if r[0] not in keys and r[0] in entries.columns]
+    return gen.inject_nulls(entries, cols, NULL_PROBABILITY, f"{seed}:stmt_entry:inject", profile.stored_row_key(entries))
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.catalog_drift(*_cat(spark, data_dir))
+
+
+def _planned_sizes(spark: SparkSession, data_dir: str, schema: str) -> dict[str, int]:
+    plan = plan_by_ratio(spark, data_dir).where(F.col("table_schema") == schema).collect()
+    return {r["table_name"]: int(r["planned_rows"]) for r in plan}
+
+
+def dataset_generator(spark: SparkSession, data_dir: str, schema: str = TENANT_SCHEMA, **settings) -> gen.Generator:
+    spec = _tenant_spec(spark, data_dir, schema)
+    sizes = _planned_sizes(spark, data_dir, schema)
+    return gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY, **settings))
+
+
+def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = dataset_generator(spark, data_dir)
+    return gen.dataset_report(g, gen.generate_tables(g))
+
+
+def fill_deferred_fks(spark: SparkSession, data_dir: str, fill_all: bool = False) -> DataFrame:
+    g = dataset_generator(spark, data_dir, fill_all_deferred=fill_all)
+    return runs.deferred_report(g, gen.generate_tables(g))
+
+
+def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int = SEED) -> DataFrame:
+    """Run a schema from derived table seeds, save the seed profile, regenerate from it and compare."""
+    cc, ck = _cat(spark, data_dir)
+    seeds = {r["table_name"]: int(r["table_seed"]) for r in graph.derive_table_seeds(graph.schema_graph(cc, ck), TENANT_SCHEMA, global_seed).collect()}
+    counts = _planned_sizes(spark, data_dir, TENANT_SCHEMA)
+    spec = _tenant_spec(spark, data_dir)
+    first = gen.Generator(spark, spec, counts, gen.Settings(seed=global_seed, as_of=AS_OF, table_seeds=seeds))
+    earlier = runs.table_fingerprints(gen.generate_tables(first))
+    profile_path = f"{run_dir(spark, 'seeds')}/profile"
+    runs.save_seed_profile(spark, profile_path, global_seed, seeds, counts)
+    saved = runs.load_seed_profile(spark, profile_path)
+    again = gen.Generator(
+        spark, spec, {k: int(v) for k, v in saved["row_counts"].items()},
+        gen.Settings(seed=int(saved["global_seed"]), as_of=AS_OF, table_seeds={k: int(v) for k, v in saved["table_seeds"].items()}),
+    )
+    now = runs.table_fingerprints(gen.generate_tables(again))
+    rows = [
+        (t, seeds.get(t), counts[t], now.get(t, (0, 0))[1], now.get(t) == earlier.get(t) and now.get(t, (0, 0))[0] == counts[t])
+        for t in sorted(counts)
+        if counts[t] > 0
+    ]
+    return spark.createDataFrame(rows, "table_name string, table_seed bigint, row_count bigint, row_hash_sum bigint, matches boolean")
+
+
+def generate_and_load_dataset(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
+    g = dataset_generator(spark, data_dir)
+    rows, _ = runs.generate_write_load(g, run_dir(spark, "dataset"), runs.derby_url("dataset"), dry_run)
+    return spark.createDataFrame(
+        rows, "table_name string, load_order int, planned_rows bigint, rows_written bigint, rows_loaded bigint, deferred_fks int"
+    )
+
+
+SCENARIO_SCHEMA = "tenant_000001"
+
+
+def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, schema: str = SCENARIO_SCHEMA) -> DataFrame:
+    """One named scenario over a schema, from catalog drift to a loaded dataset and a manifest."""
+    import time as _time
+
+    started = _time.time()
+    out_dir = run_dir(spark, "scenario")
+    cc, ck = _cat(spark, data_dir)
+    rules_df = load(spark, data_dir, "scenario_rules")
+    scenarios.scenario_rules_of(rules_df, scenario)
+    drift.catalog_drift(cc, ck).where(F.col("table_schema") == schema).write.mode("overwrite").parquet(f"{out_dir}/catalog_changes")
+    g_all = graph.schema_graph(cc, ck)
+    live = volumes.plan_by_live_counts(g_all, load(spark, data_dir, "volume_rules"), load(spark, data_dir, "live_counts")).where(
+        F.col("table_schema") == schema
+    )
+    sized = scenarios.scenario_volumes(live.select("table_schema", "table_name", "planned_rows"), rules_df, scenario)
+    plan = live.select("table_name", "volume_source").join(sized, "table_name").select(
+        "table_name", "planned_rows", F.when(F.col("changed"), F.lit("scenario")).otherwise(F.col("volume_source")).alias("volume_source")
+    ).collect()
+    lists = rules.scenario_value_lists(rules_df, cc, scenario, schema).collect()
+    profile_name = lists[0]["profile"] if lists else rules_df.where(F.col("scenario") == scenario).first()["domain"]
+    overrides = {(r["table_name"], r["column_name"]): list(r["domain_values"]) for r in lists if r["domain_values"]}
+    spec = load_schema_spec(cc, ck, load(spark, data_dir, "domain_rules"), schema, profile_name, overrides)
+    window = scenarios.date_window(rules_df, scenario, AS_OF)
+    sizes = {r["table_name"]: int(r["planned_rows"]) for r in plan}
+    g = gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY, window=window))
+    rows, status = runs.generate_write_load(g, f"{out_dir}/files", runs.derby_url("scenario"))
+    loaded = {r[0]: r[4] for r in rows}
+    runs.write_manifest(spark, f"{out_dir}/manifest", status, loaded, started)
+    source = {r["table_name"]: r["volume_source"] for r in plan}
+    return spark.createDataFrame(
+        [(r[0], r[2], r[4], source.get(r[0]), status) for r in rows],
+        "table_name string, planned_rows bigint, rows_written bigint, volume_source string, status string",
+    )
+
+
+def parallel_generate_csv(spark: SparkSession, data_dir: str, slice_rows: int = 10_000, table: str = "stmt_entry") -> DataFrame:
+    """Generate a table in slices of ``slice_rows`` ids, one task per slice, merged into one CSV."""
+    n = _count(spark, data_dir, table)
+    g = bank_generator(spark, data_dir, _count(spark, data_dir, "bank_account"), _count(spark, data_dir, "bank_customer"))
+    g.sizes[table] = n
+    out_dir = run_dir(spark, "slices")
+    slices = [g.frame(table, lo, min(lo + slice_rows, n + 1)).coalesce(1) for lo in range(1, n + 1, slice_rows)]
+    whole = slices[0]
+    for s in slices[1:]:
+        whole = whole.union(s)
+    target = f"{out_dir}/{table}.csv"
+    csv.export_table(whole, f"{out_dir}/_parts", target)
+    spec_table = g.spec.tables[table]
+    written = csv.read_declared_csv(spark, target, [(c.name, c.spark_type) for c in spec_table.columns])
+    key_pool, pool_size = gen.number_keys(written, spec_table.primary_key[0])
+    key_pool.write.mode("overwrite").parquet(f"{out_dir}/{table}_keys")
+    head, _ = csv.header_of(spark, target)
+    return spark.createDataFrame(
+        [(table, written.count(), len(slices), head)], "table_name string, rows_written bigint, chunks bigint, header string"
+    )
+
+
+def validate_before_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check keys, foreign keys and column limits, then load only clean tables, parents first."""
+    tables = _bank(spark, data_dir)
+    cons = checks.declared_keys(load(spark, data_dir, "catalog_keys"), BANK_SCHEMA)
+    pk = {r["table_name"]: r["v"] for r in checks.check_primary_keys(tables, cons).groupBy("table_name").agg(F.sum("rows").alias("v")).collect()}
+    fk = {r["table_name"]: r["v"] for r in checks.check_foreign_keys(tables, cons).groupBy("table_name").agg(F.sum("rows").alias("v")).collect()}
+    col = {
+        r["table_name"]: r["v"]
+        for r in checks.check_column_constraints(tables, checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA))
+        .groupBy("table_name")
+        .agg(F.sum(F.col("not_null_violations") + F.col("length_violations") + F.col("precision_violations")).alias("v"))
+        .collect()
+    }
+    spec = load_schema_spec(*_cat(spark, data_dir), load(spark, data_dir, "domain_rules"), BANK_SCHEMA, PROFILE)
+    url = runs.derby_url("validated")
+    loaded: dict[str, bool] = {}
+    rows = []
+    for t in spec.order():
+        if t.name not in tables:
+            continue
+        parents = {f.ref_table for f in t.foreign_keys if f.known and f.ref_table != t.name}
+        clean = not (pk.get(t.name) or fk.get(t.name) or col.get(t.name))
+        ok = clean and all(loaded.get(p, False) for p in parents)
+        if ok:
+            runs.create_tables(spark, url, spec, [t.name])
+            jdbc.append_table(tables[t.name], url, t.name)
+        loaded[t.name] = ok
+        rows.append((t.name, int(pk.get(t.name) or 0), int(fk.get(t.name) or 0), int(col.get(t.name) or 0), ok))
+    return spark.createDataFrame(
+        rows, "table_name string, key_violations bigint, orphan_rows bigint, column_violations bigint, loaded boolean"
+    )
+
+
+def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the bank tables as CSV files, then load the folder into a database parents first."""
+    out_dir = run_dir(spark, "csvload")
+    paths = export_bank_csv(spark, data_dir, out_dir)
+    spec = load_schema_spec(*_cat(spark, data_dir), load(spark, data_dir, "domain_rules"), BANK_SCHEMA, PROFILE)
+    order = runs.load_order(spec, list(paths))
+    url = runs.derby_url("csvload")
+    runs.create_tables(spark, url, spec, order)
+    frames = {}
+    for name in order:
+        declared = [(c.name, c.spark_type) for c in spec.tables[name].columns]
+        frames[name] = csv.read_declared_csv(spark, paths[name], declared)
+    loaded, failed = jdbc.load_in_order(frames, order, url)
+    if failed is not None:
+        log.error("loading %s failed; later tables were not loaded", failed)
+    return spark.createDataFrame([(t, loaded.get(t, 0)) for t in order], "table_name string, rows_loaded bigint")

@@ -57,6 +57,32 @@ class Generator:
         self.spec = spec
         self.sizes = dict(sizes)
         self.settings = settings
+        self.capped: dict[str, tuple[int, int]] = {}
+        for t in spec.order():
+            top = self.key_capacity(t)
+            n = self.sizes.get(t.name)
+            if top is not None and n is not None and n > top:
+                self.capped[t.name] = (n, top)
+                self.sizes[t.name] = top
+            for fk in t.foreign_keys:
+                if fk.known and not fk.deferred and self.is_one_to_one(t, fk) and fk.ref_table in spec.tables:
+                    n, m = self.sizes.get(t.name), self.sizes.get(fk.ref_table)
+                    if n is not None and m is not None and n > m:
+                        self.capped[t.name] = (n, m)
+                        self.sizes[t.name] = m
+
+    def key_capacity(self, t: TableSpec) -> int | None:
+        """Most rows the table's own single-column key can number, or None when unbounded."""
+        if len(t.primary_key) != 1 or t.fk_for(t.primary_key[0]) is not None:
+            return None
+        c = t.column(t.primary_key[0])
+        if c.udt in TEXT_TYPES:
+            return 10 ** (c.max_length or 20) - 1
+        if c.udt == "int2":
+            return 32767
+        if c.udt == "int4":
+            return 2147483647
+        return None
 
     def seed_of(self, table: str) -> int:
         return self.settings.table_seeds.get(table, self.settings.seed)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.graph import deferred_fk_columns, fk_edges, schema_graph
+from keyloom.plans.graph import fk_edges, schema_graph
 from keyloom.plans.rules import name_and_type_rule, resolve_value_rules
 from keyloom.sources.catalog import catalog_key_constraints
 
@@ -106,7 +106,19 @@ def load_schema_spec(
     """Collect the generation spec of one schema (metadata only)."""
     cc = catalog_columns.where(F.col("table_schema") == schema)
     ck = catalog_keys.where(F.col("table_schema") == schema)
-    deferred = deferred_fk_columns(cc, ck)
+    spark = cc.sparkSession
+    graph = {r["table_name"]: r for r in schema_graph(cc, ck).collect()}
+    edges = {(r["table_name"], r["constraint_name"]): r for r in fk_edges(cc, ck).collect()}
+    deferred_rows = [
+        (schema, t, name, list(edges[(t, name)]["fk_columns"]), edges[(t, name)]["ref_table"], bool(edges[(t, name)]["nullable"]))
+        for t, g in graph.items()
+        for name in (g["deferred"] or [])
+        if (t, name) in edges
+    ]
+    deferred = spark.createDataFrame(
+        deferred_rows,
+        "table_schema string, table_name string, constraint_name string, fk_columns array<string>, ref_table string, nullable boolean",
+    )
     cols = resolve_value_rules(cc, ck, domain_rules, deferred, profile).withColumn(
         "value_rule",
         F.when(F.col("domain_values").isNotNull(), F.lit("domain")).otherwise(
@@ -115,9 +127,7 @@ def load_schema_spec(
             )
         ),
     ).collect()
-    graph = {r["table_name"]: r for r in schema_graph(cc, ck).collect()}
     cons = catalog_key_constraints(ck).collect()
-    edges = {(r["table_name"], r["constraint_name"]): r for r in fk_edges(cc, ck).collect()}
     overrides = {(t.lower(), c.lower()): v for (t, c), v in (value_overrides or {}).items()}
     by_table: dict[str, list[ColumnSpec]] = {}
     for r in cols:
