@@ -25,6 +25,7 @@ from keyloom.config import run_dir
 from keyloom.operators import audit, runs, synthesize
 from keyloom.sources import catalog, csv, jdbc, scan
 from keyloom.sources.tables import load
+from keyloom.streaming import feeds
 
 log = logging.getLogger(__name__)
 
@@ -732,3 +733,57 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     if failed is not None:
         log.error("loading %s failed; later tables were not loaded", failed)
     return spark.createDataFrame([(t, loaded.get(t, 0)) for t in order], "table_name string, rows_loaded bigint")
+
+
+def _stage_feed(spark: SparkSession, data_dir: str, name: str, parts: int, folder: str) -> list[str]:
+    """Lay a stored table out as ``parts`` files in arrival (stored) order, one folder per part."""
+    df = load(spark, data_dir, name).withColumn("_pos", F.col("_metadata.row_index"))
+    total = df.count()
+    per = max(1, -(-total // parts))
+    out = []
+    for i in range(parts):
+        target = f"{folder}/part_{i:04d}"
+        df.where((F.col("_pos") >= i * per) & (F.col("_pos") < (i + 1) * per)).drop("_pos").write.mode("overwrite").parquet(target)
+        out.append(target)
+    return out
+
+
+def _feed_in_two_runs(spark: SparkSession, data_dir: str, build, mode: str) -> DataFrame:
+    """Feed stmt_entry in arrival order: half, stop, the rest, restart from the same checkpoint."""
+    base = run_dir(spark, "feed")
+    staged = _stage_feed(spark, data_dir, "stmt_entry", 4, f"{base}/staged")
+    source, ckpt, out = f"{base}/source", f"{base}/checkpoint", f"{base}/out"
+    schema = load(spark, data_dir, "stmt_entry").schema
+    for i, part in enumerate(staged):
+        spark.read.parquet(part).write.mode("overwrite").parquet(f"{source}/batch_{i:04d}")
+        if i in (1, len(staged) - 1):
+            feeds.run_to_table(build(feeds.file_feed(spark, f"{source}/batch_*", schema)), out, ckpt, mode)
+    return spark.read.parquet(out)
+
+
+def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _feed_in_two_runs(spark, data_dir, feeds.null_profile_stream, "complete")
+    return counts.select(
+        "column_name", "rows", F.col("null_cells").cast("bigint"), profile.ratio(F.col("null_cells"), F.col("rows"), 4).alias("null_rate")
+    )
+
+
+def stream_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts = load(spark, data_dir, "bank_account")
+    return _feed_in_two_runs(spark, data_dir, lambda f: feeds.orphan_stream(f, accounts, "account_id", "account_id"), "complete")
+
+
+def stream_append_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed_in_two_runs(spark, data_dir, lambda f: f, "append")
+
+
+def generate_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Accounts emitted in ``batches`` batches across two runs of one checkpointed query."""
+    n = _count(spark, data_dir, "bank_account")
+    batch_rows = max(1, -(-n // batches))
+    g = bank_generator(spark, data_dir, batches * batch_rows, _count(spark, data_dir, "bank_customer"))
+    base = run_dir(spark, "genfeed")
+    first = batches // 2
+    feeds.run_generated_feed(spark, g, "bank_account", batch_rows, first, f"{base}/out", f"{base}/checkpoint")
+    feeds.run_generated_feed(spark, g, "bank_account", batch_rows, batches - first, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
