@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom import jobs, reference_sql
+from keyloom import jobs, sql_restatements
 
 VIEWS = ["bank_customer", "bank_account", "stmt_entry", "live_counts", "scenario_rules", "catalog_keys", "catalog_columns"]
 
@@ -25,10 +25,10 @@ def _norm(rows):
     return sorted(out, key=lambda t: tuple("" if v is None else str(v) for v in t))
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
+@pytest.mark.parametrize("name", sorted(sql_restatements.ORACLES))
 def test_matches_sql_restatement(spark, sf001, name):
     got = getattr(jobs, name)(spark, sf001).collect()
-    want = _duck(sf001, reference_sql.ORACLES[name])
+    want = _duck(sf001, sql_restatements.ORACLES[name])
     assert _norm([tuple(r) for r in got]) == _norm(want)
 
 
