@@ -23,7 +23,7 @@ from keyloom.llm.graph import connected_components
 from keyloom.llm.shingles import WordHashes, mixed, shingle_set
 from keyloom.llm.storage import stored
 
-SKETCH = 96
+SKETCH = 64
 #: Standard deviations by which a sketch may understate a similarity; beyond them lies less than
 #: one pair in a million.
 DEVIATIONS = 5
@@ -93,32 +93,58 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return with_sets(likely.select("a", "b"), F.col("shingles")).filter(exact).select("a", "b")
 
 
+def may_link(percent: int) -> Column:
+    """Whether documents a and b can be similar, by their sizes (a_n, b_n) and by how many
+    shingles each has that other documents hold too (a_s, b_s). In the list of a value only the
+    shingles from this value on are counted: the two share no earlier one, or meet in its list."""
+    return (100 + percent) * F.least("a_s", "b_s") >= percent * (F.col("a_n") + F.col("b_n"))
+
+
 def links(sets: DataFrame, similarity: float) -> DataFrame:
     """Similar pairs (a, b) of `sets` (same, shingles), enough to connect all that are similar.
 
     A similar partner shares similarity * n of a set's n shingles, so it holds one at least of
     the n - similarity * n + 1 rarest. Only these have lists.
+
+    Documents whose shingles are their own but for one common passage share the same part with
+    others. Of such a group the smallest document stands for all: whatever is similar to a member
+    is similar to it too. So each pair of documents that is formed has one such representative.
     """
-    held = stored(sharing(sets.withColumn("values", F.col("shingles"))))
-    sizes = sets.select("same", F.size("shingles").alias("n"))
-    lists = (
+    percent = round(100 * similarity)
+    held = sharing(sets.withColumn("values", F.col("shingles")))
+    members = stored(
         held.groupBy("same")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("values"))  # one set
-        .join(sizes, "same")
-        .withColumn("keep", F.size("values") - F.ceil(F.lit(round(100 * similarity)) * F.col("n") / 100) + 1)
+        .join(sets.select("same", F.size("shingles").alias("n")), "same")
+        .withColumn("s", F.size("values"))
+        .withColumn("keep", (F.col("s") - F.ceil(percent * F.col("n") / 100) + 1).cast("int"))
         .filter("keep > 0")
-        .select("same", "n", (F.size("values") / F.col("n")).alias("typical"), F.explode(F.expr("slice(values, 1, int(keep))")).alias("v"))
-        .select("same", "n", "typical", "v.value")
+        .select("same", "n", "s", F.xxhash64("values").alias("part"), F.expr("slice(values.value, 1, keep)").alias("values"))
     )
-    lists = stored(lists)
-    centres = lists.groupBy("value").agg(F.max(F.struct("typical", "same")).alias("top")).select("value", F.col("top.same").alias("b"))
-    spokes = lists.join(centres, "value").filter("same != b")
-    first = stored(similar(spokes.select(F.least("same", "b").alias("a"), F.greatest("same", "b").alias("b")).distinct(), sets, similarity))
+    smallest = members.groupBy("part").agg(F.min(F.struct("n", "same")).alias("top")).select("part", F.col("top.same").alias("stands"))
+    members = stored(members.join(smallest, "part").withColumn("stands_for_part", F.col("same") == F.col("stands")))
+    lists = members.select(
+        "same", "n", "s", (F.col("s") / F.col("n")).alias("share"), "stands_for_part", F.posexplode("values").alias("place", "value")
+    ).withColumn("s", F.col("s") - F.col("place"))
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select(*more, F.col("same").alias(name), F.col("n").alias(f"{name}_n"), F.col("s").alias(f"{name}_s"))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        ordered = rows.filter(may_link(percent)).filter("a != b")
+        return ordered.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    typical = F.max(F.struct("share", "same", "n", "s")).alias("top")
+    centres = lists.groupBy("value").agg(typical).select("value", "top.*")
+    in_lists = side(lists, "a", "value").join(side(centres, "b", "value"), "value").drop("value")
+    in_parts = side(members, "a", "part").join(side(members.filter("stands_for_part"), "b", "part"), "part").drop("part")
+    first = stored(similar(pairs(in_lists.unionByName(in_parts)), sets, similarity))
+
     components = connected_components(first)
     placed = stored(
-        lists.join(components, lists.same == components.node, "left").select(
-            "value", "same", "n", F.coalesce("component", "same").alias("component")
-        )
+        lists.join(components, lists.same == components.node, "left")
+        .withColumn("component", F.coalesce("component", "same"))
+        .drop("node")
     )
     main = (
         placed.groupBy("value", "component")
@@ -129,11 +155,17 @@ def links(sets: DataFrame, similarity: float) -> DataFrame:
         .select("value", F.col("top.component").alias("main"))
     )
     open_lists = stored(placed.join(main, "value"))
-    others = open_lists.filter("component != main").select("value", F.col("same").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("c_x"))
-    near_size = (F.col("n") >= similarity * F.col("n_x")) & (F.col("n_x") >= similarity * F.col("n"))
-    pairs = others.join(open_lists, "value").filter((F.col("component") != F.col("c_x")) & near_size)
-    pairs = pairs.select(F.least("same", "x").alias("a"), F.greatest("same", "x").alias("b")).distinct()
-    return first.union(similar(pairs, sets, similarity))
+    others = open_lists.filter("component != main")
+
+    def across(x: DataFrame, y: DataFrame) -> DataFrame:
+        x = side(x, "a", "value", "component")
+        y = side(y, "b", "value", "component").withColumnRenamed("component", "other")
+        return x.join(y, "value").filter("component != other").drop("value", "component", "other")
+
+    remaining = across(others, open_lists.filter("stands_for_part")).unionByName(
+        across(others.filter("stands_for_part"), open_lists)
+    )
+    return first.union(similar(pairs(remaining), sets, similarity))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
