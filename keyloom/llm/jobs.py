@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import benchmark, exact, language, licences, mixing, near, pages, sharding, tokens
+from keyloom.llm import benchmark, exact, language, licences, mixing, near, pages, repeats, sharding, tokens
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,8 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold items of the table `benchmark`."""
     return benchmark.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, data_dir))
