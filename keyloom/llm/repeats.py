@@ -30,7 +30,7 @@ ANCHOR = 64
 REACH = PASSAGE - ANCHOR  # how far before its anchor a passage can start
 #: Anchors found at more places than this are compared by grouping single passages, which Spark
 #: aggregates in parts, instead of in one task.
-COMMON = 1000
+COMMON = 30_000
 
 BYTE_RANKS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
