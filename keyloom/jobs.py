@@ -137,16 +137,16 @@ def generate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_generator(spark, data_dir, n, m).frame("bank_account", lo, hi)
 
 
-def tenant_generator(spark: SparkSession, data_dir: str, n: int, schema: str = TENANT_SCHEMA) -> gen.Generator:
+def tenant_generator(spark: SparkSession, data_dir: str, schema: str = TENANT_SCHEMA) -> gen.Generator:
+    """Generator for single columns of a schema, whose tables have no planned sizes."""
     cc, ck = _cat(spark, data_dir)
     spec = load_schema_spec(cc, ck, load(spark, data_dir, "domain_rules"), schema, PROFILE)
-    sizes = {t: n for t in spec.tables}
-    return gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY))
+    return gen.Generator(spark, spec, {}, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY))
 
 
 def name_rule_values(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _count(spark, data_dir, "bank_account")
-    return gen.rule_values_frame(tenant_generator(spark, data_dir, n), rules.NAME_RULES, n)
+    return gen.rule_values_frame(tenant_generator(spark, data_dir), rules.NAME_RULES, n)
 
 
 def type_rule_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def type_rule_values(spark: SparkSession, data_dir: str) -> DataFrame:
     def refused(table: str, column: str) -> None:
         log.warning("array column %s.%s is not generated", table, column)
 
-    return gen.rule_values_frame(tenant_generator(spark, data_dir, n), rules.TYPE_RULES, n, refused)
+    return gen.rule_values_frame(tenant_generator(spark, data_dir), rules.TYPE_RULES, n, refused)
 
 
 def _bank(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -354,20 +354,25 @@ def synth_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synth_column(spark, data_dir, "bank_account", "open_date")
 
 
-def learn_profiles(spark: SparkSession, tables: dict[str, DataFrame], store: str, seed: int = SEED) -> DataFrame:
-    """Sample each table by the size rule, profile its columns and store the profile table."""
-    parts = []
+def learn_profiles(
+    spark: SparkSession, tables: dict[str, DataFrame], store: str, seed: int = SEED, sampled: bool = True
+) -> DataFrame:
+    """Profile the columns of each table, or of its sample by the size rule, and store the profiles.
+
+    Each table's profile is written on its own, so a table that cannot be read is logged and
+    skipped while the others are kept.
+    """
+    written = []
     for name, df in tables.items():
         try:
-            sample, _ = profile.profile_sample(df, seed, name)
-            parts.append(synthesize.column_profiles(sample, name).where(F.col("sampled_rows") > 0))
+            rows = profile.profile_sample(df, seed, name)[0] if sampled else df
+            synthesize.column_profiles(rows, name).where(F.col("sampled_rows") > 0).write.parquet(f"{store}/{name}")
+            written.append(f"{store}/{name}")
         except Exception:
             log.exception("profiling %s failed; skipped", name)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    if not written:
+        raise RuntimeError(f"none of the tables {sorted(tables)} could be profiled")
+    return spark.read.parquet(*written)
 
 
 def learn_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +391,7 @@ def synthesize_accounts(spark: SparkSession, data_dir: str, n: int, seed: int =
     """Accounts like the stored ones: profile, store the profile, generate from the stored profile."""
     accounts = load(spark, data_dir, "bank_account")
     store = run_dir(spark, "synth-profile")
-    stored = learn_profiles(spark, {"bank_account": accounts}, store, seed)
+    stored = learn_profiles(spark, {"bank_account": accounts}, store, seed, sampled=False)
     prof = {r["column_name"]: r for r in stored.collect()}
     not_null = _not_null_columns(spark, data_dir, "bank_account")
     numbered, total = gen.number_keys(load(spark, data_dir, "bank_customer"), "customer_id")
@@ -467,20 +472,15 @@ def _single_key_tables(spec, predicate) -> list[str]:
     return out
 
 
-def _keys_query(spark: SparkSession, data_dir: str, predicate, seed: int = SEED) -> DataFrame:
-    """Keys of qualifying tables for row ids 1..n, n as many as the stored accounts.
+def _keys_query(spark: SparkSession, data_dir: str, predicate, schema: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+    """Keys of qualifying tables for row ids 1..n, by default as many as the stored accounts.
 
-    Text keys cannot hold more ids than their declared length has digits, so
-    n stops at the largest count that every qualifying key can hold.
+    Fails before anything is generated if a table's key cannot tell n rows apart.
     """
-    n = _count(spark, data_dir, "bank_account")
-    spec = _tenant_spec(spark, data_dir)
+    n = _count(spark, data_dir, "bank_account") if n is None else n
+    spec = _tenant_spec(spark, data_dir, schema)
     tables = _single_key_tables(spec, predicate)
-    for name in tables:
-        c = spec.tables[name].column(spec.tables[name].primary_key[0])
-        if c.udt in ("varchar", "bpchar", "text"):
-            n = min(n, 10 ** (c.max_length or 20) - 1)
-    g = gen.Generator(spark, spec, {t: n for t in spec.tables}, gen.Settings(seed=seed, as_of=AS_OF))
+    g = gen.Generator(spark, spec, {t: n for t in tables}, gen.Settings(seed=seed, as_of=AS_OF))
     frames = gen.key_frame(g, tables, n)
     if not frames:
         return spark.createDataFrame([], "table_name string, row_id bigint, key_value string")
@@ -494,24 +494,24 @@ def _no_fk(t, c) -> bool:
     return t.fk_for(c.name, include_deferred=True) is None and not any(c.name in fk.columns for fk in t.foreign_keys)
 
 
-def pk_sequence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("int2", "int4", "int8") and _no_fk(t, c)).select(
+def pk_sequence_keys(spark: SparkSession, data_dir: str, schema: str = BANK_SCHEMA, n: int | None = None) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("int2", "int4", "int8") and _no_fk(t, c), schema, n).select(
         "table_name", "row_id", F.col("key_value").cast("bigint")
     )
 
 
-def pk_prefixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("varchar", "bpchar", "text") and _no_fk(t, c))
+def pk_prefixed_keys(spark: SparkSession, data_dir: str, schema: str = BANK_SCHEMA, n: int | None = None) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt in ("varchar", "bpchar", "text") and _no_fk(t, c), schema, n)
 
 
-def pk_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keys_query(spark, data_dir, lambda t, c: c.udt == "uuid")
+def pk_uuid_keys(spark: SparkSession, data_dir: str, schema: str = TENANT_SCHEMA, n: int | None = None) -> DataFrame:
+    return _keys_query(spark, data_dir, lambda t, c: c.udt == "uuid", schema, n)
 
 
-def one_to_one_child_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Children keyed wholly by a foreign key to an integer-keyed parent take parent i for row i."""
-    m = _count(spark, data_dir, "bank_account")
-    n = m
+def one_to_one_child_keys(spark: SparkSession, data_dir: str, n: int | None = None, m: int | None = None) -> DataFrame:
+    """n children keyed wholly by a foreign key to m integer-keyed parents take parent i for row i."""
+    m = _count(spark, data_dir, "bank_account") if m is None else m
+    n = m if n is None else n
     spec = _tenant_spec(spark, data_dir)
 
     def qualifies(t, c) -> bool:
@@ -526,7 +526,9 @@ def one_to_one_child_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _single_key_tables(spec, qualifies)
     if n > m:
         raise gen.GenerationError(f"{n} children need {n} parents but there are {m}")
-    g = gen.Generator(spark, spec, {t: m for t in spec.tables}, gen.Settings(seed=SEED, as_of=AS_OF))
+    parents = {fk.ref_table for t in tables for fk in spec.tables[t].foreign_keys if fk.ref_table in spec.tables}
+    sizes = {t: m for t in parents} | {t: n for t in tables}
+    g = gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF))
     frames = gen.key_frame(g, tables, n)
     out = frames[0]
     for f in frames[1:]:
@@ -576,28 +578,30 @@ def _planned_sizes(spark: SparkSession, data_dir: str, schema: str) -> dict[str,
     return {r["table_name"]: int(r["planned_rows"]) for r in plan}
 
 
-def dataset_generator(spark: SparkSession, data_dir: str, schema: str = TENANT_SCHEMA, **settings) -> gen.Generator:
+def dataset_generator(spark: SparkSession, data_dir: str, schema: str = BANK_SCHEMA, **settings) -> gen.Generator:
     spec = _tenant_spec(spark, data_dir, schema)
     sizes = _planned_sizes(spark, data_dir, schema)
     return gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY, **settings))
 
 
-def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = dataset_generator(spark, data_dir)
+def generate_dataset(spark: SparkSession, data_dir: str, schema: str = BANK_SCHEMA) -> DataFrame:
+    g = dataset_generator(spark, data_dir, schema)
     return gen.dataset_report(g, gen.generate_tables(g))
 
 
-def fill_deferred_fks(spark: SparkSession, data_dir: str, fill_all: bool = False) -> DataFrame:
-    g = dataset_generator(spark, data_dir, fill_all_deferred=fill_all)
+def fill_deferred_fks(
+    spark: SparkSession, data_dir: str, fill_all: bool = False, schema: str = BANK_SCHEMA
+) -> DataFrame:
+    g = dataset_generator(spark, data_dir, schema, fill_all_deferred=fill_all)
     return runs.deferred_report(g, gen.generate_tables(g))
 
 
-def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int = SEED) -> DataFrame:
+def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int = SEED, schema: str = BANK_SCHEMA) -> DataFrame:
     """Run a schema from derived table seeds, save the seed profile, regenerate from it and compare."""
     cc, ck = _cat(spark, data_dir)
-    seeds = {r["table_name"]: int(r["table_seed"]) for r in graph.derive_table_seeds(graph.schema_graph(cc, ck), TENANT_SCHEMA, global_seed).collect()}
-    counts = _planned_sizes(spark, data_dir, TENANT_SCHEMA)
-    spec = _tenant_spec(spark, data_dir)
+    seeds = {r["table_name"]: int(r["table_seed"]) for r in graph.derive_table_seeds(graph.schema_graph(cc, ck), schema, global_seed).collect()}
+    counts = _planned_sizes(spark, data_dir, schema)
+    spec = _tenant_spec(spark, data_dir, schema)
     first = gen.Generator(spark, spec, counts, gen.Settings(seed=global_seed, as_of=AS_OF, table_seeds=seeds))
     earlier = runs.table_fingerprints(gen.generate_tables(first))
     profile_path = f"{run_dir(spark, 'seeds')}/profile"
@@ -616,18 +620,17 @@ def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int =
     return spark.createDataFrame(rows, "table_name string, table_seed bigint, row_count bigint, row_hash_sum bigint, matches boolean")
 
 
-def generate_and_load_dataset(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
-    g = dataset_generator(spark, data_dir)
+def generate_and_load_dataset(
+    spark: SparkSession, data_dir: str, dry_run: bool = False, schema: str = BANK_SCHEMA
+) -> DataFrame:
+    g = dataset_generator(spark, data_dir, schema)
     rows, _ = runs.generate_write_load(g, run_dir(spark, "dataset"), runs.derby_url("dataset"), dry_run)
     return spark.createDataFrame(
         rows, "table_name string, load_order int, planned_rows bigint, rows_written bigint, rows_loaded bigint, deferred_fks int"
     )
 
 
-SCENARIO_SCHEMA = "tenant_000001"
-
-
-def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, schema: str = SCENARIO_SCHEMA) -> DataFrame:
+def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, schema: str = BANK_SCHEMA) -> DataFrame:
     """One named scenario over a schema, from catalog drift to a loaded dataset and a manifest."""
     import time as _time
 

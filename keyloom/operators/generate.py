@@ -57,19 +57,26 @@ class Generator:
         self.spec = spec
         self.sizes = dict(sizes)
         self.settings = settings
-        self.capped: dict[str, tuple[int, int]] = {}
-        for t in spec.order():
-            top = self.key_capacity(t)
+        if too_large := self.oversized():
+            raise GenerationError("; ".join(f"{t!r} is planned with {n} rows but its key can tell {m} apart" for t, n, m in too_large))
+
+    def oversized(self) -> list[tuple[str, int, int]]:
+        """Tables planned larger than their primary key allows: name, planned rows, most rows.
+
+        A key numbers no more rows than its type or length holds, and a key that is wholly a
+        foreign key no more than the parent has.
+        """
+        found = []
+        for t in self.spec.order():
             n = self.sizes.get(t.name)
-            if top is not None and n is not None and n > top:
-                self.capped[t.name] = (n, top)
-                self.sizes[t.name] = top
+            limits = [self.key_capacity(t)]
             for fk in t.foreign_keys:
-                if fk.known and not fk.deferred and self.is_one_to_one(t, fk) and fk.ref_table in spec.tables:
-                    n, m = self.sizes.get(t.name), self.sizes.get(fk.ref_table)
-                    if n is not None and m is not None and n > m:
-                        self.capped[t.name] = (n, m)
-                        self.sizes[t.name] = m
+                if fk.known and not fk.deferred and self.is_one_to_one(t, fk) and fk.ref_table in self.spec.tables:
+                    limits.append(self.sizes.get(fk.ref_table))
+            most = min((m for m in limits if m is not None), default=None)
+            if n is not None and most is not None and n > most:
+                found.append((t.name, n, most))
+        return found
 
     def key_capacity(self, t: TableSpec) -> int | None:
         """Most rows the table's own single-column key can number, or None when unbounded."""

@@ -47,7 +47,7 @@ def kind_of(data_type: T.DataType) -> str:
 
 def ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half up to ``places`` decimals, exactly, as a double."""
-    q = num.cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    q = num.cast("decimal(20,0)") / den.cast("decimal(20,0)")  # keeps 18 decimals, so only round() rounds
     return F.round(q, places).cast("double")
 
 
@@ -181,7 +181,8 @@ def numeric_quartiles(tables: dict[str, DataFrame]) -> DataFrame:
             )
         ).alias("_t"),
     ).select("table_name", "column_name", "_t.*")
-    tagged = long.join(targets, ["table_name", "column_name"]).where(F.col("v") <= F.col("hi")).select(
+    # Two rows per profiled column: broadcasting them keeps the values where they are.
+    tagged = long.join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("v") <= F.col("hi")).select(
         "table_name", "column_name", "q", "k", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("bv")
     )
     counted = tagged.groupBy("table_name", "column_name", "q", "k", "bv").agg(F.count(F.lit(1)).alias("c"))
@@ -263,7 +264,7 @@ def _with_column_totals(counts: DataFrame) -> DataFrame:
         F.sum("value_count").alias("_non_null"),
         F.sum(F.col("value_count") * F.char_length("value")).alias("_chars"),
     )
-    return counts.join(totals, ["table_name", "column_name"])
+    return counts.join(F.broadcast(totals), ["table_name", "column_name"])  # a row per column
 
 
 def categorical_profile(tables: dict[str, DataFrame]) -> DataFrame:

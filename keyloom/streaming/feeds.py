@@ -56,9 +56,8 @@ def null_profile_stream(feed: DataFrame) -> DataFrame:
 def orphan_stream(feed: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
     """Running counts of feed rows whose key has no stored parent row."""
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return feed.where(F.col(column).isNotNull()).join(keys, column, "left_anti").groupBy(column).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    counts = feed.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(keys, column, "left_anti")  # after counting, a busy key is one row
 
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "append") -> None:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyloom import jobs
@@ -68,3 +69,10 @@ def test_inject_nulls_keeps_declared_columns(spark, sf001):
     share = 1 - after / before
     sd = (0.05 * 0.95 / before) ** 0.5
     assert abs(share - 0.05) <= 4 * sd
+
+
+def test_oversized_keys_fail_before_generation(spark, sf0001):
+    with pytest.raises(gen.GenerationError, match="country"):
+        jobs.pk_prefixed_keys(spark, sf0001, schema=jobs.TENANT_SCHEMA, n=1000)
+    with pytest.raises(gen.GenerationError, match="account_details"):
+        jobs.dataset_generator(spark, sf0001, jobs.TENANT_SCHEMA)

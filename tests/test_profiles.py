@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pytest
+from keyloom.operators import profile
 from pyspark.sql import functions as F
 
 from keyloom import jobs, sql_restatements
@@ -64,3 +65,15 @@ def test_primary_key_duplicates_counted(spark, sf001):
     entries = spark.read.parquet(f"{sf001}/stmt_entry.parquet")
     want = entries.groupBy("entry_id").count().where("count > 1").count()
     assert dups.where("table_name = 'stmt_entry'").count() == want
+
+
+def test_shares_are_rounded_once(spark):
+    row = spark.range(1).select(profile.ratio(F.lit(1_234_497), F.lit(10_000_000), 4).alias("r")).first()
+    assert row["r"] == 0.1234
+
+
+def test_unreadable_tables_are_skipped(spark, tmp_path):
+    good = spark.range(10).withColumn("name", F.lit("a"))
+    bad = spark.range(10).withColumn("name", F.raise_error(F.lit("unreadable")).cast("string"))
+    stored = jobs.learn_profiles(spark, {"bad": bad, "good": good}, str(tmp_path / "profiles"), sampled=False)
+    assert {r["table_name"] for r in stored.collect()} == {"good"}
