@@ -247,13 +247,12 @@ def csv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.csv_encode(load(spark, data_dir, "bank_account"))
 
 
-def export_bank_csv(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write each bank table as one headed CSV file under ``out_dir``; returns file paths."""
+def export_bank_csv(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, tuple[str, int]]:
+    """Write each bank table as one headed CSV file under ``out_dir``; returns file paths and data rows."""
     paths = {}
     for name, df in _bank(spark, data_dir).items():
         target = f"{out_dir}/{name}.csv"
-        csv.export_table(df, f"{out_dir}/_parts/{name}", target)
-        paths[name] = target
+        paths[name] = target, csv.export_table(df, f"{out_dir}/_parts/{name}", target)
     csv.remove_own(spark, f"{out_dir}/_parts")
     return paths
 
@@ -262,9 +261,9 @@ def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = run_dir(spark, "csv")
     paths = export_bank_csv(spark, data_dir, out_dir)
     rows = []
-    for name, path in paths.items():
+    for name, (path, data_rows) in paths.items():
         head, _ = csv.header_of(spark, path)
-        rows.append((name, csv.read_csv(spark, path).count(), head))
+        rows.append((name, data_rows, head))
     return spark.createDataFrame(rows, "table_name string, data_rows bigint, header string")
 
 
@@ -574,7 +573,8 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planned_sizes(spark: SparkSession, data_dir: str, schema: str) -> dict[str, int]:
-    plan = plan_by_ratio(spark, data_dir).where(F.col("table_schema") == schema).collect()
+    cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
+    plan = volumes.plan_by_ratio(graph.schema_graph(cc, ck), load(spark, data_dir, "volume_rules")).collect()
     return {r["table_name"]: int(r["planned_rows"]) for r in plan}
 
 
@@ -598,7 +598,7 @@ def fill_deferred_fks(
 
 def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int = SEED, schema: str = BANK_SCHEMA) -> DataFrame:
     """Run a schema from derived table seeds, save the seed profile, regenerate from it and compare."""
-    cc, ck = _cat(spark, data_dir)
+    cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
     seeds = {r["table_name"]: int(r["table_seed"]) for r in graph.derive_table_seeds(graph.schema_graph(cc, ck), schema, global_seed).collect()}
     counts = _planned_sizes(spark, data_dir, schema)
     spec = _tenant_spec(spark, data_dir, schema)
@@ -636,14 +636,12 @@ def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, s
 
     started = _time.time()
     out_dir = run_dir(spark, "scenario")
-    cc, ck = _cat(spark, data_dir)
+    cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
     rules_df = load(spark, data_dir, "scenario_rules")
     scenarios.scenario_rules_of(rules_df, scenario)
-    drift.catalog_drift(cc, ck).where(F.col("table_schema") == schema).write.mode("overwrite").parquet(f"{out_dir}/catalog_changes")
+    drift.catalog_drift(cc, ck).write.mode("overwrite").parquet(f"{out_dir}/catalog_changes")
     g_all = graph.schema_graph(cc, ck)
-    live = volumes.plan_by_live_counts(g_all, load(spark, data_dir, "volume_rules"), load(spark, data_dir, "live_counts")).where(
-        F.col("table_schema") == schema
-    )
+    live = volumes.plan_by_live_counts(g_all, load(spark, data_dir, "volume_rules"), load(spark, data_dir, "live_counts"))
     sized = scenarios.scenario_volumes(live.select("table_schema", "table_name", "planned_rows"), rules_df, scenario)
     plan = live.select("table_name", "volume_source").join(sized, "table_name").select(
         "table_name", "planned_rows", F.when(F.col("changed"), F.lit("scenario")).otherwise(F.col("volume_source")).alias("volume_source")
@@ -731,7 +729,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = {}
     for name in order:
         declared = [(c.name, c.spark_type) for c in spec.tables[name].columns]
-        frames[name] = csv.read_declared_csv(spark, paths[name], declared)
+        frames[name] = csv.read_declared_csv(spark, paths[name][0], declared)
     loaded, failed = jdbc.load_in_order(frames, order, url)
     if failed is not None:
         log.error("loading %s failed; later tables were not loaded", failed)

@@ -58,7 +58,8 @@ def fk_edges(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFrame:
     )
 
 
-def _analyse_schema(pdf: pd.DataFrame) -> pd.DataFrame:
+def analyse_schema(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Graph position of each table of one schema, from the rows of ``graph_rows``."""
     schema = pdf["table_schema"].iloc[0]
     nodes = sorted(set(pdf["table_name"]), key=lambda t: t.encode("utf-8"))
     rows = pdf[pdf["constraint_name"].notna() & pdf["ref_known"].eq(True)]
@@ -93,8 +94,8 @@ def _analyse_schema(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[c.split()[0] for c in GRAPH_SCHEMA.split(", ")])
 
 
-def schema_graph(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFrame:
-    """One row per table: level, non-deferred parents, first parent, order and cycles."""
+def graph_rows(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+    """One row per table and one per foreign key between tables of the catalog."""
     nodes = schema_tables(catalog_columns).select(
         "table_schema",
         "table_name",
@@ -106,7 +107,12 @@ def schema_graph(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFra
     edges = fk_edges(catalog_columns, catalog_keys).where("ref_known").join(
         schema_tables(catalog_columns), ["table_schema", "table_name"], "left_semi"
     ).select("table_schema", "table_name", "constraint_name", "ref_table", "nullable", "ref_known")
-    return nodes.unionByName(edges).groupBy("table_schema").applyInPandas(_analyse_schema, GRAPH_SCHEMA)
+    return nodes.unionByName(edges)
+
+
+def schema_graph(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+    """One row per table: level, non-deferred parents, first parent, order and cycles."""
+    return graph_rows(catalog_columns, catalog_keys).groupBy("table_schema").applyInPandas(analyse_schema, GRAPH_SCHEMA)
 
 
 def deferred_fk_columns(catalog_columns: DataFrame, catalog_keys: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.graph import fk_edges, schema_graph
+from keyloom.plans.graph import analyse_schema, fk_edges, graph_rows
 from keyloom.plans.rules import name_and_type_rule, resolve_value_rules
-from keyloom.sources.catalog import catalog_key_constraints
+from keyloom.sources.catalog import catalog_key_constraints, one_schema
 
 KEY_RULES = ("pk", "fk", "deferred_fk")
 
@@ -104,10 +104,11 @@ def load_schema_spec(
     value_overrides: dict[tuple[str, str], list[str]] | None = None,
 ) -> SchemaSpec:
     """Collect the generation spec of one schema (metadata only)."""
-    cc = catalog_columns.where(F.col("table_schema") == schema)
-    ck = catalog_keys.where(F.col("table_schema") == schema)
+    cc = one_schema(catalog_columns, schema)
+    ck = one_schema(catalog_keys, schema)
     spark = cc.sparkSession
-    graph = {r["table_name"]: r for r in schema_graph(cc, ck).collect()}
+    rows = graph_rows(cc, ck).toPandas()
+    graph = {r["table_name"]: r for r in analyse_schema(rows).to_dict("records")} if len(rows) else {}
     edges = {(r["table_name"], r["constraint_name"]): r for r in fk_edges(cc, ck).collect()}
     deferred_rows = [
         (schema, t, name, list(edges[(t, name)]["fk_columns"]), edges[(t, name)]["ref_table"], bool(edges[(t, name)]["nullable"]))

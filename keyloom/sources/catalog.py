@@ -72,6 +72,15 @@ def spark_type(udt_name: Column, precision: Column, scale: Column) -> Column:
     ).otherwise(_scalar_type(udt, precision, scale))
 
 
+def one_schema(exports: DataFrame, schema: str) -> DataFrame:
+    """The catalog export rows of one schema, held in the plan itself.
+
+    They describe tables and keys, never data rows, so they are few.  Later steps
+    read no files for them and join them without a shuffle.
+    """
+    return exports.sparkSession.createDataFrame(exports.where(F.col("table_schema") == schema).toArrow())
+
+
 def read_catalog_schema(catalog_columns: DataFrame) -> DataFrame:
     """Table schemas of each schema's latest export, one row per column."""
     cols = latest_columns(catalog_columns)
