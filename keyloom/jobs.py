@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
+from keyloom.functions.draws import pick
 from keyloom.operators import checks, profile
 from keyloom.operators import generate as gen
 from keyloom.plans import drift, graph, rules, scenarios, volumes
@@ -75,6 +76,21 @@ def resolve_domain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.resolve_domain_rules(load(spark, data_dir, "catalog_columns"), load(spark, data_dir, "domain_rules"), PROFILE)
 
 
+def domain_values(
+    spark: SparkSession, data_dir: str, domain_profile: str = PROFILE, n: int | None = None, seed: int = SEED
+) -> DataFrame:
+    """Account states drawn from the list that the domain rules give for them, each entry equally likely."""
+    n = _count(spark, data_dir, "bank_account") if n is None else n
+    exports = catalog.one_schema(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA)
+    resolved = rules.resolve_domain_rules(exports, load(spark, data_dir, "domain_rules"), domain_profile)
+    found = resolved.where("table_name = 'bank_account' and column_name = 'account_status'").first()
+    values = found["domain_values"] if found else None
+    if not values:
+        return spark.createDataFrame([], "row_id bigint, value string")
+    ids = spark.range(1, n + 1, 1, gen.partitions_for(spark, n)).withColumnRenamed("id", "row_id")
+    return ids.select("row_id", pick(f"{seed}:bank_account:account_status:domain", F.col("row_id"), values).alias("value"))
+
+
 def resolve_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     cc, ck = _cat(spark, data_dir)
     deferred = graph.deferred_fk_columns(cc, ck)
@@ -557,6 +573,14 @@ def fk_attach(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame
     )
 
 
+def link_table_keys(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+    """Keys of a table that says who may use which account: n different pairs of stored keys."""
+    customers = load(spark, data_dir, "bank_customer").select("customer_id")
+    accounts = load(spark, data_dir, "bank_account").select("account_id")
+    n = accounts.count() if n is None else n
+    return gen.link_keys(spark, customers, accounts, n, f"{seed}:account_user")
+
+
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     entries = load(spark, data_dir, "stmt_entry")
     decl = checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA).where(

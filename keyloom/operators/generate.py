@@ -360,6 +360,34 @@ def attach_keys(spark: SparkSession, numbered: DataFrame, total: int, n: int, ke
     return child.join(numbered, "idx").select("row_id", F.col("key"))
 
 
+def link_keys(spark: SparkSession, left: DataFrame, right: DataFrame, n: int, key: str) -> DataFrame:
+    """Rows 1..n of a link table: row_id and a pair of the keys named by ``left`` and ``right``.
+
+    Both frames have one column of stored keys.  No pair repeats: each pass over the right keys
+    moves every one of them on to its next left key, from a drawn first one.  Raises
+    GenerationError when there are fewer than n pairs.
+    """
+    left_name, right_name = left.columns[0], right.columns[0]
+    left_keys, lefts = number_keys(left, left_name)
+    right_keys, rights = number_keys(right, right_name)
+    if n > lefts * rights:
+        raise GenerationError(f"{n} link rows need as many pairs but {lefts} and {rights} keys form {lefts * rights}")
+    rights = max(rights, 1)  # without keys n is 0
+    before = F.col(ROW_ID) - 1
+    place, turn = before % rights, F.expr(f"({ROW_ID} - 1) div {rights}")
+    first_right = rand_int(f"{key}:first", F.lit(0), 0, rights - 1)
+    rows = spark.range(1, n + 1, 1, partitions_for(spark, n)).withColumnRenamed("id", ROW_ID).select(
+        F.col(ROW_ID).alias("row_id"),
+        ((rand_int(key, place, 0, lefts - 1) + turn) % lefts + 1).alias("_left"),
+        ((place + first_right) % rights + 1).alias("_right"),
+    )
+    return (
+        rows.join(left_keys.select(F.col("idx").alias("_left"), F.col("key").alias(left_name)), "_left")
+        .join(right_keys.select(F.col("idx").alias("_right"), F.col("key").alias(right_name)), "_right")
+        .select("row_id", left_name, right_name)
+    )
+
+
 def inject_nulls(df: DataFrame, columns: list[str], probability: float, key: str, row_key: Column) -> DataFrame:
     """Blank each cell of ``columns`` with ``probability``, keyed by row identity and column."""
     out = []

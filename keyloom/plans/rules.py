@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from keyloom.sources.catalog import catalog_key_constraints, latest_columns, spark_type
 
-TIER_ORDER = ["table_column", "column", "suffix", "substring"]
-BROADCAST_RULE_LIMIT = 100_000
-
 INT_RANGES = {"int2": (-32768, 32767), "int4": (-2147483648, 2147483647), "int8": (-(1 << 63), (1 << 63) - 1)}
 
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
@@ -76,45 +73,52 @@ def catalog_columns_typed(catalog_columns: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(frame: DataFrame) -> DataFrame:
-    return F.broadcast(frame) if frame.count() <= BROADCAST_RULE_LIMIT else frame
+def name_parts(names: DataFrame) -> DataFrame:
+    """Every substring of each column name ``_col`` as ``_pat``, and where it lies in the name."""
+    size = F.length("_col")
+    starts = names.select("_col", F.explode(F.sequence(F.lit(1), size + 1)).alias("_start"))
+    parts = starts.select("_col", "_start", F.explode(F.sequence(F.lit(0), size + 1 - F.col("_start"))).alias("_size"))
+    at_end = F.col("_start") + F.col("_size") == size + 1
+    return parts.select(
+        "_col",
+        F.col("_col").substr(F.col("_start"), F.col("_size")).alias("_pat"),
+        at_end.alias("_at_end"),
+        (at_end & (F.col("_start") == 1)).alias("_whole"),
+    )
 
 
 def resolve_domain_rules(catalog_columns: DataFrame, domain_rules: DataFrame, profile: str) -> DataFrame:
-    """For every catalog column, the first matching domain rule of ``profile`` and its fitting values."""
+    """For every catalog column, the first matching domain rule of ``profile`` and its fitting values.
+
+    Patterns are looked up among the substrings of the distinct column names, so the match is a
+    join on equal text however many rules and columns there are.
+    """
     cols = catalog_columns_typed(catalog_columns).withColumn("_col", F.lower("column_name")).withColumn(
         "_tab", F.lower("table_name")
     )
     rules = domain_rules.where(F.col("profile") == profile).select(
-        "rule_id",
-        "tier",
-        F.lower("table_name").alias("_rtab"),
+        F.lower("table_name").alias("_tab"),
         F.lower("pattern").alias("_pat"),
-        "value_list",
-        F.when(F.col("tier") == "table_column", 1)
-        .when(F.col("tier") == "column", 2)
-        .when(F.col("tier") == "suffix", 3)
-        .when(F.col("tier") == "substring", 4)
-        .alias("_order"),
-    ).where(F.col("_order").isNotNull())
-    key = ["table_schema", "table_name", "column_name"]
-    exact_tc = cols.join(
-        rules.where("_order = 1"), (cols._tab == F.col("_rtab")) & (cols._col == F.col("_pat"))
+        F.struct("rule_id", "tier", "value_list").alias("_rule"),
     )
-    exact_c = cols.join(rules.where("_order = 2"), cols._col == F.col("_pat"))
-    pattern_rules = _maybe_broadcast(rules.where("_order in (3, 4)"))
-    by_pattern = cols.join(
-        pattern_rules,
-        ((F.col("_order") == 3) & F.endswith(cols._col, F.col("_pat")))
-        | ((F.col("_order") == 4) & F.contains(cols._col, F.col("_pat"))),
+    tier = F.col("_rule.tier")
+    rank = F.when(tier == "column", 2).when(tier == "suffix", 3).when(tier == "substring", 4)
+    applies = F.when(tier == "column", F.col("_whole")).when(tier == "suffix", F.col("_at_end")).otherwise(tier == "substring")
+    by_name = (
+        name_parts(cols.select("_col").distinct())
+        .join(rules, "_pat")
+        .where(applies)
+        .groupBy("_col")
+        .agg(F.min(F.struct(rank.alias("rank"), "_rule")).getField("_rule").alias("_by_name"))
     )
-    candidates = exact_tc.unionByName(exact_c).unionByName(by_pattern)
-    best = candidates.groupBy(*key).agg(
-        F.min(F.struct("_order", "rule_id", "tier", "value_list")).alias("_best")
+    by_table = (
+        rules.where(tier == "table_column").groupBy("_tab", F.col("_pat").alias("_col")).agg(F.min("_rule").alias("_by_table"))
     )
-    resolved = cols.join(best, key, "left")
-    return resolved.select(
-        *key,
+    resolved = cols.join(by_table, ["_tab", "_col"], "left").join(by_name, "_col", "left")
+    return resolved.withColumn("_best", F.coalesce("_by_table", "_by_name")).select(
+        "table_schema",
+        "table_name",
+        "column_name",
         F.col("_best.rule_id").alias("rule_id"),
         F.col("_best.tier").alias("tier"),
         fitting_values(

@@ -76,3 +76,21 @@ def test_oversized_keys_fail_before_generation(spark, sf0001):
         jobs.pk_prefixed_keys(spark, sf0001, schema=jobs.TENANT_SCHEMA, n=1000)
     with pytest.raises(gen.GenerationError, match="account_details"):
         jobs.dataset_generator(spark, sf0001, jobs.TENANT_SCHEMA)
+
+
+def test_link_rows_use_every_pair_once(spark):
+    customers = spark.createDataFrame([("a",), ("b",), ("c",), ("b",), (None,)], "customer_id string")
+    accounts = spark.createDataFrame([(i * 10,) for i in range(7)], "account_id bigint")
+    rows = gen.link_keys(spark, customers, accounts, 21, "7:link").collect()
+    assert sorted(r["row_id"] for r in rows) == list(range(1, 22))
+    assert {(r["customer_id"], r["account_id"]) for r in rows} == {(c, i * 10) for c in "abc" for i in range(7)}
+    again = gen.link_keys(spark, customers.repartition(5), accounts.orderBy(F.desc("account_id")), 21, "7:link")
+    assert sorted(again.collect()) == sorted(rows)
+    with pytest.raises(gen.GenerationError, match="22 link rows"):
+        gen.link_keys(spark, customers, accounts, 22, "7:link")
+
+
+def test_domain_values_are_drawn_evenly(spark, sf0001):
+    counts = [r["count"] for r in jobs.domain_values(spark, sf0001, n=10_000).groupBy("value").count().collect()]
+    assert sum(counts) == 10_000 and len(counts) > 1
+    assert jobs.domain_values(spark, sf0001, domain_profile="none such").count() == 0
