@@ -756,7 +756,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         frames[name] = csv.read_declared_csv(spark, paths[name][0], declared)
     loaded, failed = jdbc.load_in_order(frames, order, url)
     if failed is not None:
-        log.error("loading %s failed; later tables were not loaded", failed)
+        log.error("the load stopped at %s", failed)
     return spark.createDataFrame([(t, loaded.get(t, 0)) for t in order], "table_name string, rows_loaded bigint")
 
 

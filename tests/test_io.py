@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keyloom import jobs
-from keyloom.sources import csv
+from keyloom.sources import csv, jdbc
 
 
 def test_csv_file_reads_back_to_encoded_rows(spark, sf001):
@@ -34,3 +34,8 @@ def test_scenario_window_never_beyond(spark, sf001):
     assert rows
     for r in rows:
         assert (r["window_end"] - r["window_start"]).days == r["days"]
+
+
+def test_decimals_keep_their_digits_where_the_database_holds_them():
+    assert jdbc.sql_type("decimal(38,18)", "jdbc:postgresql://host/db") == "DECIMAL(38,18)"
+    assert jdbc.sql_type("decimal(38,18)", "jdbc:derby:memory:x") == "DECIMAL(31,18)"
