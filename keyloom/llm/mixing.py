@@ -13,6 +13,8 @@ from keyloom.llm.storage import stored
 MAX_PASSES = 2.0
 #: Each source is dealt into so many blocks; the last pass takes whole blocks and part of one.
 BLOCKS = 128
+#: The block where the last pass ends is dealt into so many cells, which are taken whole.
+CELLS = 4096
 
 
 def weights(tokens: list[float], exponent: float) -> list[float]:
@@ -79,8 +81,8 @@ def mix_sources(
     Adds `_weight` (the source's share of the mixture's tokens) and `_pass` (from 1). The budget is
     the smallest that uses every document once: the source with the largest share has one pass,
     the others up to `max_passes`. A last pass that is not whole takes the source's blocks in a
-    seeded order until its tokens are used up; of the block where they end it takes documents in
-    a seeded order while they fit.
+    seeded order until its tokens are used up; of the block where they end it takes cells, each a
+    4096th of the block, in a seeded order while they fit.
 
     Tokens are runs of characters other than white space. Null and empty texts have none: they
     appear once, as do all documents of a source without tokens, whose weight is 0. A null source
@@ -107,12 +109,19 @@ def mix_sources(
     )
     deal = stored(deal)
     passes = keyed.join(deal, ["_source", "_block"]).withColumn("_pass", F.explode(F.sequence(F.lit(1), "_whole")))
-    in_block = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 2), "_key"), "doc_id")
-    partial = (
-        keyed.join(deal.filter("_cut"), ["_source", "_block"])
-        .withColumn("_tokens", tokens)
-        .withColumn("_used", F.sum("_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    cell = F.pmod(F.xxhash64(F.lit(seed + 2), "_key"), F.lit(CELLS))
+    open_blocks = keyed.join(deal.filter("_cut"), ["_source", "_block"]).withColumn("_cell", cell)
+    in_block = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    taken = (
+        open_blocks.groupBy("_source", "_cell", "_left")
+        .agg(F.sum(tokens).alias("_tokens"))
+        .withColumn("_used", F.sum("_tokens").over(in_block))
         .filter("_used <= _left and _tokens > 0")
+        .select("_source", "_cell")
+    )
+    partial = (
+        open_blocks.join(stored(taken), ["_source", "_cell"])
+        .filter(tokens > 0)
         .withColumn("_pass", F.col("_whole") + 1)
     )
     columns = [*docs.columns, "_weight", "_pass"]
