@@ -103,20 +103,39 @@ def column_null_rates(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def distances(df: DataFrame) -> dict[str, Column]:
+    """For every numeric column its distance from one of its values, as double.
+
+    Deviations are computed from these: the squares of account numbers are so large that rounding
+    them hides how little the numbers differ. The value comes from the first rows, and any will do.
+    """
+    names = columns_of(df, NUMERIC_TYPES)
+    if not names:
+        return {}
+    some = df.select(names).limit(1000).agg(*[F.first(c, ignorenulls=True).alias(c) for c in names]).first()
+
+    def exact(name: str) -> Column:
+        whole = isinstance(df.schema[name].dataType, T.IntegralType)
+        return F.col(name).cast("decimal(20,0)") if whole else F.col(name)
+
+    return {c: (exact(c) - F.lit(some[c] or 0)).cast("double") for c in names}
+
+
 def numeric_profile(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for t, df in tables.items():
+        distance = distances(df)
         parts.append(
             _stack(
                 df,
                 t,
                 columns_of(df, NUMERIC_TYPES),
-                lambda c: [
+                lambda c, distance=distance: [
                     F.round(F.min(c).cast("double"), 6).alias("min_value"),
                     F.round(F.max(c).cast("double"), 6).alias("max_value"),
                     F.round(F.avg(F.col(c).cast("double")), 6).alias("mean"),
-                    F.round(F.stddev_pop(F.col(c).cast("double")), 6).alias("stddev"),
+                    F.round(F.stddev_pop(distance[c]), 6).alias("stddev"),
                 ],
             )
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.functions.draws import normal, pick, rand_int, uniform
-from keyloom.operators.profile import CATEGORICAL_LIMIT, TOP_VALUES, kind_of, ratio
+from keyloom.operators.profile import CATEGORICAL_LIMIT, TOP_VALUES, distances, kind_of, ratio
 
 NORMAL_TRIES = 10
 ROUND_PLACES = 4
@@ -30,6 +30,7 @@ PROFILE_SCHEMA = (
 def column_profiles(df: DataFrame, table: str) -> DataFrame:
     """Profile of every column of ``df``: two aggregation passes, no per-column jobs."""
     fields = df.schema.fields
+    distance = distances(df)
     stats_structs = []
     for f in fields:
         c = F.col(f.name)
@@ -47,7 +48,7 @@ def column_profiles(df: DataFrame, table: str) -> DataFrame:
                 F.min(num).alias("min_value"),
                 F.max(num).alias("max_value"),
                 F.avg(num).alias("mean"),
-                F.stddev_pop(num).alias("stddev"),
+                F.stddev_pop(distance.get(f.name, num)).alias("stddev"),
                 F.count_if(boolean).alias("_true"),
                 F.count(boolean).alias("_bool_n"),
                 F.min(day).alias("earliest_day"),
