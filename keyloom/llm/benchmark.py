@@ -9,6 +9,7 @@ way wherever the item repeats it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -106,63 +107,77 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def matching_words(document: str, item: str, shift: int, templates: Templates) -> tuple[int, int]:
-    """How many words of the item stand in the document `shift` places further on, in runs of a
-    window at least, and how many words the item has.
+def matching_words(document: str, item: str, shifts: list[int], templates: Templates) -> tuple[int, int, int]:
+    """How many words of the item the document has in runs of a window at least, how many it has
+    in all, and how many words the item has.
+
+    Each shift aligns the two: the item's words stand so many places further on in the document.
+    A word more or less in the middle splits an item into alignments. Their runs add up, each word
+    once; to them come the single words of that alignment which adds most.
+    """
+    theirs, own = templates.of(document), templates.of(item)
+    same = np.array([matches(theirs, own, shift) for shift in shifts])
+    in_runs = np.zeros(len(own[0]), bool)
+    for row in same:
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], row.astype(np.int8), [0]])))
+        for start, end in zip(edges[::2], edges[1::2]):
+            if end - start >= WINDOW:
+                in_runs[start:end] = True
+    return int(in_runs.sum()), int((same | in_runs).sum(axis=1).max()), len(in_runs)
+
+
+def matches(theirs: tuple, own: tuple, shift: int) -> np.ndarray:
+    """Which words of an item stand in a document `shift` places further on.
 
     Placeholders match by type, and only if each value of the item stands for one value of the
     document throughout and the other way round; the commonest pairing of a value counts.
     """
-    (theirs, types, raw), (words, own_types, own_raw) = templates.of(document), templates.of(item)
-    first, last = max(0, -shift), min(len(words), len(theirs) - shift)
+    (document, _, raw), (words, types, own_raw) = theirs, own
+    first, last = max(0, -shift), min(len(words), len(document) - shift)
     same = np.zeros(len(words), bool)
     if last > first:
-        same[first:last] = words[first:last] == theirs[first + shift : last + shift]
+        same[first:last] = words[first:last] == document[first + shift : last + shift]
+    bare = lambda w: w.strip(b".,;:!?()\"'").lower()
+    pairs = {i: (bare(own_raw[i]), bare(raw[i + shift])) for i in np.flatnonzero(same & (types != PLAIN))}
     forth: dict[bytes, bytes] = {}
     back: dict[bytes, bytes] = {}
-    bare = lambda w: w.strip(b".,;:!?()\"'").lower()
-    for i in np.flatnonzero(same & (own_types != PLAIN)):
-        ours, other = bare(own_raw[i]), bare(raw[i + shift])
-        if forth.setdefault(ours, other) != other or back.setdefault(other, ours) != ours:
-            same[i] = False
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], same.astype(np.int8), [0]])))
-    runs = edges[1::2] - edges[::2]
-    return int(runs[runs >= WINDOW].sum()), len(words)
+    for (ours, other), _ in Counter(pairs.values()).most_common():
+        if ours not in forth and other not in back:
+            forth[ours], back[other] = other, ours
+    for i, (ours, other) in pairs.items():
+        same[i] = forth.get(ours) == other
+    return same
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents (doc_id, text) that hold benchmark items (item_id, text), a row for each:
     doc_id, item_ids, similarity (the largest share of an item's words that the document has).
 
-    An item counts as held if that share is at least 0.8, or if 13 of its words match. Items of
+    An item counts as held if that share is at least 0.8, or if 13 of its words match in runs of
+    five or more. Either way the document must have one window of the item. Items of
     fewer than five words have no window and are never found. Null texts count as empty. Rows
     that repeat an id are one document or item; rows without an id are left out. Other columns
     are ignored.
     """
     item_windows = stored(windows(items.filter("item_id is not null"), "item_id").withColumnRenamed("place", "at"))
     shared = windows(docs.filter("doc_id is not null"), "doc_id").join(item_windows, "window")
-    aligned = shared.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.count("*").alias("n"))
-    aligned = stored(aligned.select("doc_id", "item_id", "shift"))
+    aligned = stored(shared.groupBy("doc_id", "item_id").agg(F.collect_set(F.col("place") - F.col("at")).alias("shifts")))
 
     def prepare():
         templates = Templates()
 
         def compare(pairs: list[dict]) -> np.ndarray:
-            return np.array([matching_words(p["text"] or "", p["item"] or "", p["shift"], templates) for p in pairs], np.int64).T
+            return np.array([matching_words(p["text"] or "", p["item"] or "", p["shifts"], templates) for p in pairs], np.int64).T
 
         return compare
 
     item_texts = items.select("item_id", F.col("text").alias("item"))
     texts = docs.select("doc_id", "text").join(aligned, "doc_id").join(item_texts, "item_id")
-    pairs = texts.withColumn("pair", F.struct("text", "item", "shift"))
-    compared = computed(pairs, "pair", ["doc_id", "item_id", "shift"], "matched long, words long", prepare)
-    # A word more or less in the middle splits an item into alignments, whose words add up.
-    one_each = compared.groupBy("doc_id", "item_id", "shift").agg(F.max("matched").alias("matched"), F.max("words").alias("words"))
-    held = one_each.groupBy("doc_id", "item_id").agg(F.sum("matched").alias("matched"), F.max("words").alias("words"))
-    share = F.least(F.col("matched") / F.greatest("words", F.lit(1)), F.lit(1.0))
+    pairs = texts.withColumn("pair", F.struct("text", "item", "shifts"))
+    compared = computed(pairs, "pair", ["doc_id", "item_id"], "in_runs long, matched long, words long", prepare)
     return (
-        held.withColumn("share", share)
-        .filter((F.col("share") >= SIMILARITY) | (F.col("matched") >= LONG_MATCH))
+        compared.withColumn("share", F.col("matched") / F.greatest("words", F.lit(1)))
+        .filter((F.col("share") >= SIMILARITY) | (F.col("in_runs") >= LONG_MATCH))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("share").alias("similarity"))
     )

@@ -128,6 +128,17 @@ def test_changed_questions_are_found(spark):
     assert [(r["doc_id"], r["item_ids"]) for r in found] == [(0, [7])]
 
 
+def test_words_beside_a_changed_one_count(spark):
+    item = "every morning the old baker carries warm bread across the narrow bridge to seven schools"
+    words = item.split()
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(15)]
+    half = " ".join(words[:7])
+    texts += [" ".join([*words[:7], "very", *words[7:]]), f"{half} and {half}"]
+    docs = spark.createDataFrame([(i, t, None, None, 0.0) for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(benchmark.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")))
+    assert {i: r["similarity"] for i, r in found.items()} == {**{i: pytest.approx(14 / 15) for i in range(15)}, 15: 1.0}
+
+
 def test_languages_of_held_out_documents(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
