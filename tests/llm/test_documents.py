@@ -139,6 +139,17 @@ def test_words_beside_a_changed_one_count(spark):
     assert {i: r["similarity"] for i, r in found.items()} == {**{i: pytest.approx(14 / 15) for i in range(15)}, 15: 1.0}
 
 
+def test_questions_of_few_plain_words_are_found(spark):
+    # Made-up questions: many numbers, or few words.
+    items = ["Solve 3x + 5 = 20 for x", "12 30 41 7 8 95", "Define entropy", "Is 91 a prime?", "Compute 7 times 8 now", "+ ?", "Add 3 4 5 6 7"]
+    texts = [f"Some words before, then {item} and some words after" for item in items]
+    texts += ["As homework solve 4x + 6 = 31 for x please", "12 30 41 9 9 95", "Define the entropy", "Is 93 a prime?", "add 3 4 5 6 8 or 7"]
+    texts += ["3 4 5 6 7 " * 40 + "Define entropy " * 40]
+    docs = spark.createDataFrame([(i, t, None, None, 0.0) for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(benchmark.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")))
+    assert {i: r["item_ids"] for i, r in found.items()} == {0: [0], 1: [1], 2: [2], 3: [3], 4: [4], 6: [6], 7: [0], 11: [6], 12: [2, 6]}
+
+
 def test_languages_of_held_out_documents(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path)
