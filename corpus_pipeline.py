@@ -7,6 +7,7 @@ Each stage takes the documents that the one before kept. All but the last return
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.llm import benchmark, language, mixing, near, sharding
 from keyloom.llm.storage import stored
@@ -15,6 +16,8 @@ from keyloom.llm.storage import stored
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language: those whose text is null or has no letter."""
     network = language.train(docs)
+    if network is None:  # no document to learn from
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(docs, network, docs.columns, names=("_language", "_score"))
     return judged.filter("_language != 'und'").select(docs.columns)
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyloom.llm import benchmark, exact, language, licences, mixing, near, pages, repeats, sharding, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
@@ -160,6 +161,12 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in language.identify_languages(odd, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = ["Some text", "12 %", None, "", "été", "\n\n中文"]
+    docs = spark.createDataFrame([(i, t, None, "web", 0.0) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(by_id(corpus_pipeline.keep_identified(spark, docs, ""))) == [0, 4, 5]
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<body><header><h1>Site</h1></header><div class=cookie-notice>We use cookies</div><article><h1>Title &amp; more</h1>"
