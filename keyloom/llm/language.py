@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import computed
@@ -17,8 +17,8 @@ from keyloom.llm.batches import computed
 WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-#: Labelled texts that are collected for training, one window of each.
-TRAINING_TEXTS = 6000
+#: Labelled texts of each language that are collected for training, one window of each.
+TRAINING_TEXTS = 1500
 EPOCHS = 6
 BATCH = 64
 #: Windows that are classified at once; their responses stay in the processor's cache.
@@ -143,15 +143,22 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, sample: int = TRAINING_TEXTS) -> ByteNetwork | None:
-    """Learns from the text and lang of at most `sample` documents outside the held-out third,
+    """Learns from the text of at most `sample` documents of each lang outside the held-out third,
     chosen by a hash of their ids; None if none has a label. Of each text one window is read."""
     labelled = docs.filter(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
     order = F.xxhash64(F.lit(5), "doc_id")
     start = F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     chosen = labelled.select(F.substring("text", start, F.lit(WINDOW)).alias("text"), "lang", order.alias("order"))
-    rows = [r for r in chosen.orderBy("order", "text").limit(sample).collect() if LETTER.search(r["text"])]
+    chosen = chosen.filter(F.col("text").rlike(r"\p{L}"))
+    languages = chosen.groupBy("lang").agg(F.count("*").alias("n"), F.min("order").alias("least"))
+    # About twice the sample lies below this share of the hashes, so that few rows are sorted.
+    low = (F.col("order") / 2.0**64 + 0.5) * F.col("n") < 2 * sample
+    few = chosen.join(F.broadcast(languages), "lang").filter(low | (F.col("order") == F.col("least")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    rows = few.withColumn("place", place).filter(F.col("place") <= sample).select("order", "text", "lang").collect()
     if not rows:
         return None
+    rows.sort()
     labels = sorted({r["lang"] for r in rows})
     data = np.stack([windows(r["text"])[0] for r in rows])
     return ByteNetwork(labels).fit(data, np.array([labels.index(r["lang"]) for r in rows])).compile()

@@ -161,6 +161,14 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in language.identify_languages(odd, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the quick brown fox", "en", None, 0.0) for i in range(5000)] + [(i, "ταχεία αλεπού", "el", None, 0.0) for i in range(5000, 5005)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    network = language.train(docs, sample=100)
+    assert network.labels == ["el", "en"]
+    assert list(network.predict(["αλεπού ταχεία", "brown fox"])[0]) == ["el", "en"]
+
+
 def test_unlabelled_documents_stay(spark):
     texts = ["Some text", "12 %", None, "", "été", "\n\n中文"]
     docs = spark.createDataFrame([(i, t, None, "web", 0.0) for i, t in enumerate(texts)], SCHEMA)
