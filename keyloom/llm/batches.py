@@ -14,6 +14,8 @@ BATCH_ROWS = 500
 
 def as_arrow(values: Iterable) -> pa.Array:
     """Values as an Arrow array; a list of numpy arrays becomes one array of lists."""
+    if isinstance(values, pa.Array):
+        return values
     if isinstance(values, list) and values and isinstance(values[0], np.ndarray):
         offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(values))

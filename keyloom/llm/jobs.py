@@ -1,7 +1,8 @@
 """Ready-made document jobs over a data folder: each takes ``(spark, data_dir)``.
 
 The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `pages`
-(page_id, url, html) and `benchmark` (item_id, text). Every job works on all rows and whole texts.
+(page_id, url, html), `benchmark` (item_id, text) and `labels` (doc_id, quality). Every job works on
+all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import benchmark, exact, language, licences, mixing, near, pages, repeats, sharding, tokens
+from keyloom.llm import benchmark, exact, language, licences, mixing, near, pages, quality, repeats, sharding, tokens
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +70,12 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that occur elsewhere."""
     return repeats.remove_repeats(documents(spark, data_dir))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by rules learned from three quarters of the table `labels`."""
+    docs = documents(spark, data_dir)
+    rules = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.score_quality(docs, rules).select(
+        "doc_id", quality.held_out().alias("held_out"), "score", F.col("good").cast("int").alias("predicted")
+    )
