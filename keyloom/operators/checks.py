@@ -108,6 +108,19 @@ def _precision_violation(col: Column, data_type: T.DataType, precision: int, sca
     return col.isNotNull() & (v.isNull() | too_big | too_fine)
 
 
+def broken_limits(df: DataFrame, declared) -> tuple[Column, Column, Column]:
+    """Whether a cell of the declared column breaks NOT NULL, its length or its precision."""
+    name = declared["column_name"]
+    col, never = F.col(name), F.lit(False)
+    not_null = col.isNull() if declared["is_nullable"] == "NO" else never
+    most = declared["character_maximum_length"]
+    length = never if most is None else F.char_length(col.cast("string")) > int(most)
+    digits = declared["numeric_precision"]
+    if digits is None or (declared["udt_name"] or "").lower() not in ("numeric", "int2", "int4", "int8", "decimal"):
+        return not_null, length, never
+    return not_null, length, _precision_violation(col, df.schema[name].dataType, int(digits), int(declared["numeric_scale"] or 0))
+
+
 def check_column_constraints(tables: dict[str, DataFrame], declared: DataFrame) -> DataFrame:
     """NOT NULL, length and precision violations per declared column, in one pass per table."""
     spark = next(iter(tables.values())).sparkSession
@@ -129,22 +142,10 @@ def check_column_constraints(tables: dict[str, DataFrame], declared: DataFrame)
                              F.lit(True).alias("missing"))
                 )
                 continue
-            col = F.col(name)
-            dtype = df.schema[name].dataType
-            not_null = F.count_if(col.isNull()) if r["is_nullable"] == "NO" else F.lit(0)
-            max_len = r["character_maximum_length"]
-            if max_len is not None:
-                length = F.count_if(F.char_length(col.cast("string")) > F.lit(int(max_len)))
-            else:
-                length = F.lit(0)
-            precision = r["numeric_precision"]
-            if precision is not None and (r["udt_name"] or "").lower() in ("numeric", "int2", "int4", "int8", "decimal"):
-                prec = F.count_if(_precision_violation(col, dtype, int(precision), int(r["numeric_scale"] or 0)))
-            else:
-                prec = F.lit(0)
+            not_null, length, precision = (F.count_if(broken) for broken in broken_limits(df, r))
             structs.append(
                 F.struct(F.lit(name).alias("column_name"), not_null.cast("bigint").alias("not_null_violations"),
-                         length.cast("bigint").alias("length_violations"), prec.cast("bigint").alias("precision_violations"),
+                         length.cast("bigint").alias("length_violations"), precision.cast("bigint").alias("precision_violations"),
                          F.lit(False).alias("missing"))
             )
         source = df if df is not None else spark.range(0)

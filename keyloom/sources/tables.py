@@ -15,3 +15,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_bank(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three bank extracts: customers, accounts and statement entries."""
     return {name: load(spark, data_dir, name) for name in BANK_TABLES}
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return that table.
+
+    Later steps read one fixed result, also after an executor is lost, and Spark knows its size
+    when it chooses how to join.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
