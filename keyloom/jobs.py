@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,7 +26,7 @@ from keyloom.plans.spec import load_schema_spec
 from keyloom.config import run_dir
 from keyloom.operators import audit, runs, synthesize
 from keyloom.sources import catalog, csv, jdbc, scan
-from keyloom.sources.tables import load
+from keyloom.sources.tables import load, with_position
 from keyloom.streaming import feeds
 
 log = logging.getLogger(__name__)
@@ -286,7 +287,7 @@ def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_csv_chunks(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
     """Write stmt_entry as ``chunks`` headed chunk files of contiguous rows, then merge them."""
     out_dir = run_dir(spark, "chunks")
-    df = load(spark, data_dir, "stmt_entry").withColumn("_pos", F.col("_metadata.row_index"))
+    df = with_position(load(spark, data_dir, "stmt_entry"))
     total = df.count()
     per = -(-total // chunks)
     paths = []
@@ -760,29 +761,27 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(t, loaded.get(t, 0)) for t in order], "table_name string, rows_loaded bigint")
 
 
-def _stage_feed(spark: SparkSession, data_dir: str, name: str, parts: int, folder: str) -> list[str]:
-    """Lay a stored table out as ``parts`` files in arrival (stored) order, one folder per part."""
-    df = load(spark, data_dir, name).withColumn("_pos", F.col("_metadata.row_index"))
-    total = df.count()
-    per = max(1, -(-total // parts))
-    out = []
-    for i in range(parts):
-        target = f"{folder}/part_{i:04d}"
-        df.where((F.col("_pos") >= i * per) & (F.col("_pos") < (i + 1) * per)).drop("_pos").write.mode("overwrite").parquet(target)
-        out.append(target)
-    return out
+def arriving_entries(spark: SparkSession, data_dir: str, follow: Callable[[DataFrame, str], None], files: int = 4) -> None:
+    """Lay stmt_entry out file by file in stored order, as a feed that arrives while jobs run.
 
-
-def _feed_in_two_runs(spark: SparkSession, data_dir: str, build, mode: str) -> DataFrame:
-    """Feed stmt_entry in arrival order: half, stop, the rest, restart from the same checkpoint."""
+    ``follow`` gets the feed and a checkpoint folder. It is called when half of the files are there
+    and again, as after a stop and restart, when all are.
+    """
     base = run_dir(spark, "feed")
-    staged = _stage_feed(spark, data_dir, "stmt_entry", 4, f"{base}/staged")
-    source, ckpt, out = f"{base}/source", f"{base}/checkpoint", f"{base}/out"
+    entries = with_position(load(spark, data_dir, "stmt_entry"))
+    per_file = max(1, -(-entries.count() // files))
     schema = load(spark, data_dir, "stmt_entry").schema
-    for i, part in enumerate(staged):
-        spark.read.parquet(part).write.mode("overwrite").parquet(f"{source}/batch_{i:04d}")
-        if i in (1, len(staged) - 1):
-            feeds.run_to_table(build(feeds.file_feed(spark, f"{source}/batch_*", schema)), out, ckpt, mode)
+    for i in range(files):
+        rows = entries.where(F.col("_pos").between(i * per_file, (i + 1) * per_file - 1)).drop("_pos")
+        rows.write.parquet(f"{base}/source/batch_{i:04d}")
+        if i in (files // 2 - 1, files - 1):
+            follow(feeds.file_feed(spark, f"{base}/source/batch_*", schema), f"{base}/checkpoint")
+
+
+def _feed_in_two_runs(spark: SparkSession, data_dir: str, build, mode: str) -> DataFrame:
+    """The table that a stream over stmt_entry writes in two runs."""
+    out = f"{run_dir(spark, 'stream')}/out"
+    arriving_entries(spark, data_dir, lambda feed, checkpoint: feeds.run_to_table(build(feed), out, checkpoint, mode))
     return spark.read.parquet(out)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 BANK_TABLES = ("bank_customer", "bank_account", "stmt_entry")
 
@@ -25,3 +26,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_position(df: DataFrame, name: str = "_pos") -> DataFrame:
+    """The rows of a stored table with their number from 0 in stored order: by file, then by place in
+    the file. Only one row count per file is added up in one task."""
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return placed.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_index")).drop("_file", "_index", "_start")
