@@ -198,8 +198,8 @@ def rule_value(
     if rule == "decimal":
         p = 10 if precision is None or precision > 20 else precision
         s = min(2 if scale is None else scale, p - 1)
-        m = min(10 ** max(p - s, 1) - 1, 9_999_999)
-        return bounded_number(key, rid, Decimal(0), Decimal(m), s, udt)
+        m = Decimal(min(10 ** max(p - s, 1) - 1, 9_999_999))
+        return bounded_number(key, rid, Decimal(0), m if top is None else min(m, top), s, udt)
     if rule == "bool":
         return uniform(key, rid) < F.lit(0.5)
     if rule == "time":

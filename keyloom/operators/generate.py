@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.draws import draw_key, rand_int, uniform
 from keyloom.functions.keys import KeyOverflow, check_int_fits, prefixed_key, uuid_key
 from keyloom.functions.values import as_text, rule_value
-from keyloom.plans.spec import ColumnSpec, SchemaSpec, TableSpec
+from keyloom.plans.spec import ColumnSpec, ForeignKeySpec, SchemaSpec, TableSpec
 
 ROWS_PER_PARTITION = 2_000_000
 SMALL_TABLE_ROWS = 100_000
@@ -63,13 +63,13 @@ class Generator:
     def oversized(self) -> list[tuple[str, int, int]]:
         """Tables planned larger than their primary key allows: name, planned rows, most rows.
 
-        A key numbers no more rows than its type or length holds, and a key that is wholly a
-        foreign key no more than the parent has.
+        A key numbers no more rows than its type or length holds, a key that is wholly a foreign key
+        no more than the parent has, and the key of a link table no more than its parents form pairs.
         """
         found = []
         for t in self.spec.order():
             n = self.sizes.get(t.name)
-            limits = [self.key_capacity(t)]
+            limits = [self.key_capacity(t), self.pairs(t)]
             for fk in t.foreign_keys:
                 if fk.known and not fk.deferred and self.is_one_to_one(t, fk) and fk.ref_table in self.spec.tables:
                     limits.append(self.sizes.get(fk.ref_table))
@@ -91,6 +91,37 @@ class Generator:
             return 2147483647
         return None
 
+    def linked(self, t: TableSpec) -> list[ForeignKeySpec]:
+        """The foreign keys that make up a link table's primary key, most parent rows first; for other
+        tables none."""
+        found = dict.fromkeys(t.fk_for(c) for c in t.primary_key)
+        if len(found) < 2 or any(fk is None or fk.ref_table not in self.spec.tables for fk in found):
+            return []
+        return sorted(found, key=lambda fk: (-self.sizes.get(fk.ref_table, 0), fk.name))
+
+    def pairs(self, t: TableSpec) -> int | None:
+        """How many different keys a link table's parents form, or None for other or unsized tables."""
+        parents = [self.sizes.get(fk.ref_table) for fk in self.linked(t)]
+        return math.prod(parents) if parents and None not in parents else None
+
+    def linked_row(self, t: TableSpec, fk: ForeignKeySpec, rid: Column) -> Column:
+        """The parent row of a link table's row, such that no combination of parents repeats.
+
+        Row numbers are written as digits, one for each parent in the base of its rows. Each digit is
+        turned by a draw that depends on the digits before it only, so different rows stay different.
+        """
+        rest, earlier = rid - 1, F.lit(0)
+        for parent in self.linked(t):
+            m = self.size_of(parent.ref_table)
+            if m <= 0:
+                raise GenerationError(f"parent {parent.ref_table!r} of {t.name!r} has no rows")
+            digit = rest % m
+            if parent == fk:
+                break
+            earlier, rest = F.xxhash64(earlier, digit), F.floor(rest / m) if m > 1 else rest
+        turn = rand_int(draw_key(self.seed_of(t.name), t.name, fk.name, "turn"), earlier, 0, m - 1)
+        return (digit + turn) % m + 1
+
     def seed_of(self, table: str) -> int:
         return self.settings.table_seeds.get(table, self.settings.seed)
 
@@ -145,7 +176,12 @@ class Generator:
         c = t.column(column)
         fk = t.fk_for(column)
         if fk is not None and fk.ref_table in self.spec.tables:
-            row = rid if self.is_one_to_one(t, fk) else self.parent_row(t, fk.name, fk.ref_table, rid)
+            if self.is_one_to_one(t, fk):
+                row = rid
+            elif fk in self.linked(t):
+                row = self.linked_row(t, fk, rid)
+            else:
+                row = self.parent_row(t, fk.name, fk.ref_table, rid)
             ref_col = fk.ref_columns[fk.columns.index(column)]
             return self.key_value(fk.ref_table, ref_col, row, depth + 1).cast(c.spark_type)
         return self.own_key(t, c, rid)
