@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -297,17 +298,18 @@ def compact_csv_chunks(spark: SparkSession, data_dir: str, chunks: int = 4) -> D
         csv.export_table(part, f"{out_dir}/_parts/{i}", target)
         paths.append(target)
     merged = f"{out_dir}/stmt_entry.csv"
-    csv.merge_chunk_files(spark, paths, merged)
+    data_rows = csv.merge_chunk_files(spark, paths, f"{out_dir}/_parts/merged", merged)
     head, header_lines = csv.header_of(spark, merged)
-    data_rows = csv.read_csv(spark, merged).count()
     return spark.createDataFrame(
         [("stmt_entry", data_rows, chunks, header_lines)], "table_name string, data_rows bigint, chunks int, header_lines int"
     )
 
 
-def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_audit(spark: SparkSession, data_dir: str, audit_table: str | None = None) -> DataFrame:
+    """Write the bank tables to a new folder and append what was written to ``audit_table``, which
+    collects the reports of all runs that name it."""
     out_dir = run_dir(spark, "audit")
-    return audit.write_with_audit(spark, _bank(spark, data_dir), out_dir, f"{out_dir}/_audit")
+    return audit.write_with_audit(spark, _bank(spark, data_dir), out_dir, audit_table or f"{out_dir}/_audit")
 
 
 def _declared_types(spark: SparkSession, data_dir: str) -> dict[str, list[tuple[str, str]]]:
@@ -371,10 +373,13 @@ def synth_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_profiles(
-    spark: SparkSession, tables: dict[str, DataFrame], store: str, seed: int = SEED, sampled: bool = True
+    spark: SparkSession, tables: dict[str, DataFrame], store: str, seed: int = SEED, sampled: bool = True,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Profile the columns of each table, or of its sample by the size rule, and store the profiles.
 
+    ``lengths`` (table_name, column_name, max_length) adds the declared length of each column.
+
     Each table's profile is written on its own, so a table that cannot be read is logged and
     skipped while the others are kept.
     """
@@ -382,7 +387,10 @@ def learn_profiles(
     for name, df in tables.items():
         try:
             rows = profile.profile_sample(df, seed, name)[0] if sampled else df
-            synthesize.column_profiles(rows, name).where(F.col("sampled_rows") > 0).write.parquet(f"{store}/{name}")
+            found = synthesize.column_profiles(rows, name).where(F.col("sampled_rows") > 0)
+            if lengths is not None:
+                found = found.join(lengths, ["table_name", "column_name"], "left")
+            found.write.parquet(f"{store}/{name}")
             written.append(f"{store}/{name}")
         except Exception:
             log.exception("profiling %s failed; skipped", name)
@@ -391,8 +399,10 @@ def learn_profiles(
     return spark.read.parquet(*written)
 
 
-def learn_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = learn_profiles(spark, _bank(spark, data_dir), run_dir(spark, "profile"))
+def learn_distributions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Profiles of all bank columns from samples, kept with their values as a table in ``store``."""
+    store = run_dir(spark, "profile") if store is None else store
+    stored = learn_profiles(spark, _bank(spark, data_dir), store, lengths=_declared_lengths(spark, data_dir))
     return stored.select("table_name", "column_name", "kind", "sampled_rows", "null_rate", "distinct_values")
 
 
@@ -649,18 +659,25 @@ def generate_and_load_dataset(
     spark: SparkSession, data_dir: str, dry_run: bool = False, schema: str = BANK_SCHEMA
 ) -> DataFrame:
     g = dataset_generator(spark, data_dir, schema)
-    rows, _ = runs.generate_write_load(g, run_dir(spark, "dataset"), runs.derby_url("dataset"), dry_run)
+    rows, failed = runs.generate_write_load(g, run_dir(spark, "dataset"), runs.derby_url("dataset"), dry_run)
+    if failed is not None:
+        raise RuntimeError(f"loading {failed} failed")
     return spark.createDataFrame(
-        rows, "table_name string, load_order int, planned_rows bigint, rows_written bigint, rows_loaded bigint, deferred_fks int"
+        [(r.table_name, r.load_order, r.planned_rows, r.rows_written, r.rows_loaded, r.deferred_fks) for r in rows],
+        "table_name string, load_order int, planned_rows bigint, rows_written bigint, rows_loaded bigint, deferred_fks int",
     )
 
 
-def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, schema: str = BANK_SCHEMA) -> DataFrame:
-    """One named scenario over a schema, from catalog drift to a loaded dataset and a manifest."""
-    import time as _time
+def scenario_run(
+    spark: SparkSession, data_dir: str, scenario: str = SCENARIO, schema: str = BANK_SCHEMA, out_dir: str | None = None
+) -> DataFrame:
+    """One named scenario over a schema, from catalog drift to a loaded dataset and a manifest.
 
-    started = _time.time()
-    out_dir = run_dir(spark, "scenario")
+    Everything is written to ``out_dir``, a new folder. A plan that a table's key cannot hold is an
+    error before any row is generated, and the manifest names the table.
+    """
+    started = time.time()
+    out_dir = run_dir(spark, "scenario") if out_dir is None else out_dir
     cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
     rules_df = load(spark, data_dir, "scenario_rules")
     scenarios.scenario_rules_of(rules_df, scenario)
@@ -677,36 +694,38 @@ def scenario_run(spark: SparkSession, data_dir: str, scenario: str = SCENARIO, s
     spec = load_schema_spec(cc, ck, load(spark, data_dir, "domain_rules"), schema, profile_name, overrides)
     window = scenarios.date_window(rules_df, scenario, AS_OF)
     sizes = {r["table_name"]: int(r["planned_rows"]) for r in plan}
-    g = gen.Generator(spark, spec, sizes, gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY, window=window))
-    rows, status = runs.generate_write_load(g, f"{out_dir}/files", runs.derby_url("scenario"))
-    loaded = {r[0]: r[4] for r in rows}
-    runs.write_manifest(spark, f"{out_dir}/manifest", status, loaded, started)
     source = {r["table_name"]: r["volume_source"] for r in plan}
+    settings = gen.Settings(seed=SEED, as_of=AS_OF, null_probability=NULL_PROBABILITY, window=window)
+    try:
+        g = gen.Generator(spark, spec, sizes, settings)
+    except gen.GenerationError as error:
+        runs.write_manifest(spark, f"{out_dir}/manifest", started, [], source, str(error))
+        raise
+    rows, failed = runs.generate_write_load(g, f"{out_dir}/files", runs.derby_url("scenario"))
+    runs.write_manifest(spark, f"{out_dir}/manifest", started, rows, source, failed and f"loading {failed} failed")
+    status = "SUCCESS" if failed is None else "FAILED"
     return spark.createDataFrame(
-        [(r[0], r[2], r[4], source.get(r[0]), status) for r in rows],
+        [(r.table_name, r.planned_rows, r.rows_loaded, source.get(r.table_name), status) for r in rows],
         "table_name string, planned_rows bigint, rows_written bigint, volume_source string, status string",
     )
 
 
 def parallel_generate_csv(spark: SparkSession, data_dir: str, slice_rows: int = 10_000, table: str = "stmt_entry") -> DataFrame:
-    """Generate a table in slices of ``slice_rows`` ids, one task per slice, merged into one CSV."""
+    """Generate a table in slices of about ``slice_rows`` ids, one task per slice, merged into one CSV."""
     n = _count(spark, data_dir, table)
     g = bank_generator(spark, data_dir, _count(spark, data_dir, "bank_account"), _count(spark, data_dir, "bank_customer"))
     g.sizes[table] = n
     out_dir = run_dir(spark, "slices")
-    slices = [g.frame(table, lo, min(lo + slice_rows, n + 1)).coalesce(1) for lo in range(1, n + 1, slice_rows)]
-    whole = slices[0]
-    for s in slices[1:]:
-        whole = whole.union(s)
+    slices = -(-n // slice_rows)
     target = f"{out_dir}/{table}.csv"
-    csv.export_table(whole, f"{out_dir}/_parts", target)
+    csv.export_table(g.frame(table, slices=slices), f"{out_dir}/_parts", target)
     spec_table = g.spec.tables[table]
     written = csv.read_declared_csv(spark, target, [(c.name, c.spark_type) for c in spec_table.columns])
     key_pool, pool_size = gen.number_keys(written, spec_table.primary_key[0])
     key_pool.write.mode("overwrite").parquet(f"{out_dir}/{table}_keys")
     head, _ = csv.header_of(spark, target)
     return spark.createDataFrame(
-        [(table, written.count(), len(slices), head)], "table_name string, rows_written bigint, chunks bigint, header string"
+        [(table, written.count(), slices, head)], "table_name string, rows_written bigint, chunks bigint, header string"
     )
 
 
@@ -757,7 +776,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         frames[name] = csv.read_declared_csv(spark, paths[name][0], declared)
     loaded, failed = jdbc.load_in_order(frames, order, url)
     if failed is not None:
-        log.error("the load stopped at %s", failed)
+        raise RuntimeError(f"the load stopped at {failed}; rows loaded before: {loaded}")
     return spark.createDataFrame([(t, loaded.get(t, 0)) for t in order], "table_name string, rows_loaded bigint")
 
 

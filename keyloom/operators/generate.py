@@ -228,8 +228,8 @@ class Generator:
             return self.key_value(t.name, c.name, rid)
         return self.value_cell(t, c, rid)
 
-    def frame(self, table: str, lo: int = 1, hi: int | None = None) -> DataFrame:
-        """Rows ``lo <= id < hi`` of a table (all rows by default)."""
+    def frame(self, table: str, lo: int = 1, hi: int | None = None, slices: int | None = None) -> DataFrame:
+        """Rows ``lo <= id < hi`` of a table (all rows by default), each of ``slices`` in its own task."""
         t = self.spec.tables[table]
         n = self.size_of(table)
         hi = n + 1 if hi is None else hi
@@ -240,7 +240,7 @@ class Generator:
                         f"{table!r} needs one parent per row but {fk.ref_table!r} has {self.size_of(fk.ref_table)}"
                     )
         rows = max(hi - lo, 0)
-        base = self.spark.range(lo, max(hi, lo), 1, partitions_for(self.spark, rows)).withColumnRenamed("id", ROW_ID)
+        base = self.spark.range(lo, max(hi, lo), 1, slices or partitions_for(self.spark, rows)).withColumnRenamed("id", ROW_ID)
         rid = F.col(ROW_ID)
         return base.select(*[self.cell(t, c, rid).alias(c.name) for c in t.columns])
 

@@ -19,13 +19,6 @@ from keyloom.operators.profile import CATEGORICAL_LIMIT, TOP_VALUES, distances,
 NORMAL_TRIES = 10
 ROUND_PLACES = 4
 
-PROFILE_SCHEMA = (
-    "table_name string, column_name string, data_type string, kind string, sampled_rows bigint, non_null bigint, "
-    "null_rate double, distinct_values bigint, min_value double, max_value double, mean double, stddev double, "
-    "true_share double, earliest_day date, latest_day date, mean_day double, mean_length double, "
-    "top_values array<struct<value:string,value_count:bigint>>"
-)
-
 
 def column_profiles(df: DataFrame, table: str) -> DataFrame:
     """Profile of every column of ``df``: two aggregation passes, no per-column jobs."""

@@ -69,8 +69,3 @@ def date_window(scenario_rules: DataFrame, scenario: str, as_of: dt.date) -> tup
     if not rows:
         return None
     return rows[0]["window_start"], rows[0]["window_end"]
-
-
-def window_days(years: float | None) -> int:
-    y = DEFAULT_WINDOW_YEARS if years is None else years
-    return ZERO_YEAR_WINDOW_DAYS if y == 0 else math.floor(y * 365)
