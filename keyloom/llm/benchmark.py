@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import computed
-from keyloom.llm.shingles import CACHED_WORDS, FACTOR, WordHashes, mixed, sequence_hashes
+from keyloom.llm.shingles import FACTOR, mixed, sequence_hashes
 from keyloom.llm.storage import stored
 
 WINDOW = 5
@@ -26,6 +27,8 @@ SIMILARITY = 0.8
 LONG_MATCH = 13
 #: Templates with fewer plain words say too little: lists of numbers share them.
 PLAIN_WORDS = 3
+#: Words whose types and hashes a task keeps, about 100 MB.
+CACHED_WORDS = 500_000
 #: Windows of documents are looked up by so many bits before they are joined.
 LOOKUP_BITS = 19
 SHIFT = np.uint64(64 - LOOKUP_BITS)
@@ -48,17 +51,17 @@ class Templates(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.hashes = WordHashes()
         self.rows = np.zeros((1024, 6), np.uint64)
         self.used = 0
 
     def __missing__(self, raw: bytes) -> int:
-        word = raw.decode()
-        core = CORE.search(word)
-        if not core:
-            self[raw] = -1
-            return -1
-        core = core[0]
+        word = core = raw.decode()
+        if not word.isalnum():
+            found = CORE.search(word)
+            if not found:
+                self[raw] = -1
+                return -1
+            core = found[0]
         lower = core.lower()
         if core[0].isdigit():
             inside = start = NUMBER
@@ -66,7 +69,7 @@ class Templates(dict):
             inside = start = UNIT
         else:
             inside, start = NAME if core[0] != lower[0] else PLAIN, PLAIN
-        value = self.hashes[lower.encode()]
+        value = int.from_bytes(blake2b(lower.encode(), digest_size=8).digest(), "little")
         if self.used == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         self.rows[self.used] = (inside or value, inside, start or value, start, word[-1] in ".!?:", value)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import computed
 from keyloom.llm.graph import connected_components
-from keyloom.llm.shingles import WordHashes, mixed, shingle_set
+from keyloom.llm.shingles import mixed, shingle_set, word_hashes
 from keyloom.llm.storage import stored
 
 SKETCH = 64
@@ -44,10 +44,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, `same` (equal for documents with equal sets) and the sketch."""
 
     def prepare():
-        hashes = WordHashes()
-
         def sketch(texts: list[str | None]) -> tuple:
-            sets = [shingle_set(hashes.of(t or ""), words) for t in texts]
+            sets = [shingle_set(word_hashes(t or ""), words) for t in texts]
             sizes = np.array([len(s) for s in sets], np.int64)
             sums = np.array([mixed(s.view(np.uint64)).sum() for s in sets], np.uint64)
             return sizes, mixed(sums + sizes.view(np.uint64)).view(np.int64), [s[:SKETCH] for s in sets]
@@ -61,8 +59,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     """same, shingles: the whole set of every row (same, text)."""
 
     def prepare():
-        hashes = WordHashes()
-        return lambda texts: [[shingle_set(hashes.of(t or ""), words) for t in texts]]
+        return lambda texts: [[shingle_set(word_hashes(t or ""), words) for t in texts]]
 
     return computed(docs, "text", ["same"], "shingles array<long>", prepare)
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 800_000
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -26,19 +23,36 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words (bytes), each computed when first asked for."""
+class Powers:
+    """Powers of FACTOR and of its inverse, as many as the longest text so far needed."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+            self.up, self.down = (np.cumprod(np.r_[np.uint64(1), np.full(2 * n, f, np.uint64)]) for f in (FACTOR, inverse))
+        return self.up[:n], self.down[:n]
+
+
+POWERS = Powers()
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
+def word_hashes(text: str) -> np.ndarray:
+    """64-bit hashes of the text's words, which ASCII white space separates; A-Z count as a-z.
 
-    def of(self, text: str) -> np.ndarray:
-        """The hashes of the text's words, which ASCII white space separates; A-Z count as a-z."""
-        words = text.encode().lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    All are computed at once: sums of bytes times powers of an odd factor, from which each word's part
+    is taken and moved to power 0. So no table of words has to be kept.
+    """
+    data = np.frombuffer(text.encode().lower() + b" ", np.uint8)
+    up, down = POWERS.first(len(data))
+    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.cumsum((data + np.uint64(1)) * up)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mixed((sums[ends - 1] - before) * down[starts])
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
