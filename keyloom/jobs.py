@@ -45,6 +45,14 @@ def _cat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "catalog_columns"), load(spark, data_dir, "catalog_keys")
 
 
+def _latest_of(spark: SparkSession, data_dir: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    cc, ck = _cat(spark, data_dir)
+    return (
+        catalog.latest_of_schema(cc, schema, catalog.COLUMN_COPY_KEY),
+        catalog.latest_of_schema(ck, schema, catalog.KEY_COPY_KEY),
+    )
+
+
 def read_catalog_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_catalog_schema(load(spark, data_dir, "catalog_columns"))
 
@@ -608,7 +616,7 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planned_sizes(spark: SparkSession, data_dir: str, schema: str) -> dict[str, int]:
-    cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
+    cc, ck = _latest_of(spark, data_dir, schema)
     plan = volumes.plan_by_ratio(graph.schema_graph(cc, ck), load(spark, data_dir, "volume_rules")).collect()
     return {r["table_name"]: int(r["planned_rows"]) for r in plan}
 
@@ -633,7 +641,7 @@ def fill_deferred_fks(
 
 def reproduce_seeded_run(spark: SparkSession, data_dir: str, global_seed: int = SEED, schema: str = BANK_SCHEMA) -> DataFrame:
     """Run a schema from derived table seeds, save the seed profile, regenerate from it and compare."""
-    cc, ck = (catalog.one_schema(exports, schema) for exports in _cat(spark, data_dir))
+    cc, ck = _latest_of(spark, data_dir, schema)
     seeds = {r["table_name"]: int(r["table_seed"]) for r in graph.derive_table_seeds(graph.schema_graph(cc, ck), schema, global_seed).collect()}
     counts = _planned_sizes(spark, data_dir, schema)
     spec = _tenant_spec(spark, data_dir, schema)

@@ -9,6 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,8 @@ TOP_VALUES = 50
 QUARTILE_ACCURACY = 10_000
 QUARTILE_BAND = 5.0 / QUARTILE_ACCURACY
 APPROX_QUARTILE_ACCURACY = 10_000
-APPROX_DISTINCT_RSD = 0.01
+#: Logarithm of a sketch's size; counts are off by 0.8 % as a rule.
+DISTINCT_SKETCH = 14
 EXACT_DISTINCT_BELOW = 200
 SAMPLE_TARGET = 5000
 MIN_SAMPLE_PERCENT = 0.1
@@ -351,55 +353,29 @@ def key_counts(tables: dict[str, DataFrame], key_columns: list[tuple[str, str, s
     )
 
 
-def _long_text(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, v) over every column, values rendered as text."""
-    frames = []
-    for t, df in tables.items():
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
-        frames.append(df.select(F.explode(arr).alias("_p")).select(F.lit(t).alias("table_name"), "_p.column_name", "_p.v"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def approx_distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL values per column: a sketch, made exact where it is small.
 
-    One pass over all columns (stacked as column/value pairs) builds one
-    HyperLogLog sketch per column with partial aggregation.  Columns whose
-    estimate is small are then counted exactly; their distinct values are
-    few, so that second pass shuffles almost nothing.
+    One aggregation per table holds a HyperLogLog sketch of every column.  A second one collects the
+    values of the columns whose estimate is small, which are few, so neither shuffles rows.
     """
     spark = next(iter(tables.values())).sparkSession
-    long = _long_text(tables)
-    estimates = (
-        long.groupBy("table_name", "column_name")
-        .agg(F.approx_count_distinct("v", APPROX_DISTINCT_RSD).alias("approx_distinct"))
-        .collect()
-    )
-    small = [(r["table_name"], r["column_name"]) for r in estimates if r["approx_distinct"] <= EXACT_DISTINCT_BELOW]
-    est = spark.createDataFrame(estimates, "table_name string, column_name string, approx_distinct bigint")
-    if small:
-        chosen = spark.createDataFrame(small, "table_name string, column_name string")
-        exact = (
-            long.join(F.broadcast(chosen), ["table_name", "column_name"], "left_semi")
-            .where(F.col("v").isNotNull())
-            .groupBy("table_name", "column_name", "v")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .groupBy("table_name", "column_name")
-            .agg(F.count(F.lit(1)).alias("exact"))
-        )
-    else:
-        exact = spark.createDataFrame([], "table_name string, column_name string, exact bigint")
-    return est.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.when(F.col("approx_distinct") <= EXACT_DISTINCT_BELOW, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("approx_distinct"))
-        .cast("bigint")
-        .alias("approx_distinct"),
-    )
+    schema = "table_name string, column_name string, approx_distinct bigint"
+
+    def counted(chosen: dict[str, list[str]], count: Callable[[str], Column]) -> list:
+        parts = [_stack(tables[t], t, columns, lambda c: [count(c).cast("bigint").alias("approx_distinct")]) for t, columns in chosen.items()]
+        return [tuple(r) for r in _union(parts, schema, spark).collect()]
+
+    def sketched(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), DISTINCT_SKETCH))
+
+    estimates = counted({t: df.columns for t, df in tables.items()}, sketched)
+    small: dict[str, list[str]] = {}
+    for t, column, n in estimates:
+        if n <= EXACT_DISTINCT_BELOW:
+            small.setdefault(t, []).append(column)
+    exact = {(t, column): n for t, column, n in counted(small, lambda c: F.size(F.collect_set(c)))}
+    return spark.createDataFrame([(t, column, exact.get((t, column), n)) for t, column, n in estimates], schema)
 
 
 def stored_row_key(df: DataFrame) -> Column:

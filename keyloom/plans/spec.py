@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyloom.plans.graph import analyse_schema, fk_edges, graph_rows
 from keyloom.plans.rules import name_and_type_rule, resolve_value_rules
-from keyloom.sources.catalog import catalog_key_constraints, one_schema
+from keyloom.sources.catalog import COLUMN_COPY_KEY, KEY_COPY_KEY, catalog_key_constraints, latest_of_schema
 
 KEY_RULES = ("pk", "fk", "deferred_fk")
 
@@ -104,8 +104,8 @@ def load_schema_spec(
     value_overrides: dict[tuple[str, str], list[str]] | None = None,
 ) -> SchemaSpec:
     """Collect the generation spec of one schema (metadata only)."""
-    cc = one_schema(catalog_columns, schema)
-    ck = one_schema(catalog_keys, schema)
+    cc = latest_of_schema(catalog_columns, schema, COLUMN_COPY_KEY)
+    ck = latest_of_schema(catalog_keys, schema, KEY_COPY_KEY)
     spark = cc.sparkSession
     rows = graph_rows(cc, ck).toPandas()
     graph = {r["table_name"]: r for r in analyse_schema(rows).to_dict("records")} if len(rows) else {}

@@ -19,7 +19,10 @@ def snapshots(frame: DataFrame, copy_key: list[str]) -> DataFrame:
 
 
 def latest(frame: DataFrame, copy_key: list[str]) -> DataFrame:
-    """Rows of each schema's latest export, repeats removed."""
+    """Rows of each schema's latest export, repeats removed. Rows without an export time are one
+    export already."""
+    if "captured_at" not in frame.columns:
+        return frame
     newest = frame.groupBy("table_schema").agg(F.max("captured_at").alias("_latest"))
     return (
         frame.join(newest, "table_schema")
@@ -76,9 +79,16 @@ def one_schema(exports: DataFrame, schema: str) -> DataFrame:
     """The catalog export rows of one schema, held in the plan itself.
 
     They describe tables and keys, never data rows, so they are few.  Later steps
-    read no files for them and join them without a shuffle.
+    read no files for them, and as they lie in one partition, group and join them
+    without a shuffle.
     """
-    return exports.sparkSession.createDataFrame(exports.where(F.col("table_schema") == schema).toArrow())
+    return exports.sparkSession.createDataFrame(exports.where(F.col("table_schema") == schema).toArrow()).coalesce(1)
+
+
+def latest_of_schema(exports: DataFrame, schema: str, copy_key: list[str]) -> DataFrame:
+    """One schema's latest export without repeats, held in the plan as by :func:`one_schema`, so that
+    later steps need not look for it again."""
+    return one_schema(latest(exports.where(F.col("table_schema") == schema), copy_key).drop("captured_at"), schema)
 
 
 def read_catalog_schema(catalog_columns: DataFrame) -> DataFrame:
