@@ -223,14 +223,14 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.categorical_profile(_bank(spark, data_dir))
 
 
-def _declared_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.declared_columns(load(spark, data_dir, "catalog_columns"), BANK_SCHEMA).select(
         "table_name", "column_name", F.col("character_maximum_length").alias("max_length")
     )
 
 
 def high_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.high_cardinality_profile(_bank(spark, data_dir), _declared_lengths(spark, data_dir))
+    return profile.high_cardinality_profile(_bank(spark, data_dir), declared_lengths(spark, data_dir))
 
 
 def _key_columns(spark: SparkSession, data_dir: str) -> list[tuple[str, str, str]]:
@@ -410,7 +410,7 @@ def learn_profiles(
 def learn_distributions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Profiles of all bank columns from samples, kept with their values as a table in ``store``."""
     store = run_dir(spark, "profile") if store is None else store
-    stored = learn_profiles(spark, _bank(spark, data_dir), store, lengths=_declared_lengths(spark, data_dir))
+    stored = learn_profiles(spark, _bank(spark, data_dir), store, lengths=declared_lengths(spark, data_dir))
     return stored.select("table_name", "column_name", "kind", "sampled_rows", "null_rate", "distinct_values")
 
 
