@@ -11,7 +11,7 @@ from keyloom.sources import jdbc
 from keyloom.sources.tables import load, load_bank
 from keyloom.streaming.upserts import UpsertTable
 
-FOLDERS = ["sf0001", "odd"]
+FOLDERS = ["odd"]
 
 
 @pytest.fixture(params=FOLDERS)

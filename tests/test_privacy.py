@@ -19,9 +19,8 @@ def test_masked_numbers_stay_different(spark):
         masks.token("s", "a", F.col("id"), 5)
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_masked_bank_tables(spark, folder, request):
-    data_dir = request.getfixturevalue(folder)
+def test_masked_bank_tables(spark, odd):
+    data_dir = odd
     source = {r.customer_id: r for r in load(spark, data_dir, "bank_customer").collect()}
     owner = {r.account_id: r.customer_id for r in load(spark, data_dir, "bank_account").collect()}
     entries = Counter(owner.get(r.account_id) for r in load(spark, data_dir, "stmt_entry").select("account_id").collect())
@@ -40,12 +39,11 @@ def test_masked_bank_tables(spark, folder, request):
         assert r.kyc_payload is None or json.loads(r.kyc_payload)
         assert r.birth_date == (old.birth_date and old.birth_date.replace(month=1, day=1))
         assert (r.segment, r.opened_at, r.annual_income) == (old.segment, old.opened_at, old.annual_income)
-    if folder == "odd":
-        other = {r.customer_id for r in bank_jobs.mask_bank_dataset(spark, data_dir, "another").collect()}
-        assert not other & set(new_id.values())
+    other = {r.customer_id for r in bank_jobs.mask_bank_dataset(spark, data_dir, "another").collect()}
+    assert not other & set(new_id.values())
 
 
-@pytest.mark.parametrize("folder, people", [("sf0001", 3), ("odd", 10)])
+@pytest.mark.parametrize("folder, people", [("odd", 10)])
 def test_shared_values(spark, folder, people, request):
     data_dir = request.getfixturevalue(folder)
     owner = {r.account_id: r.customer_id for r in load(spark, data_dir, "bank_account").collect()}

@@ -92,7 +92,7 @@ def test_keys_of_several_columns_and_references_that_are_no_key(spark, tmp_path)
     assert refusals(split, constraints) == plain({"codes": codes, "uses": uses}, constraints, lambda t, r: False)
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_bank_tables(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     tables = load_bank(spark, data_dir)

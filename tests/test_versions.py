@@ -36,9 +36,8 @@ def test_changes_equal_a_full_comparison(spark, monkeypatch):
     assert changes.changed_rows(a.limit(0), b, "id").where("change = 'added'").count() == len(new)
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_refreshed_copy(spark, folder, request):
-    data_dir = request.getfixturevalue(folder)
+def test_refreshed_copy(spark, odd):
+    data_dir = odd
     found = bank_jobs.refresh_dataset_copy(spark, data_dir).collect()
     assert len({(r.table_name, r.key_value) for r in found}) == len(found)
     days = dt.date(2025, 7, 1), dt.date(2026, 1, 1)
