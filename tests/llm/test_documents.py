@@ -80,6 +80,13 @@ def test_repeats_match_brute_force(docs, texts, common, monkeypatch):
         assert (found[n]["n_removed"], found[n]["kept_sha256"]) == (len(gone), hashlib.sha256(left).hexdigest())
 
 
+def test_swapped_blocks_are_no_repeat(spark):
+    texts = ["".join(random.Random(n).choices("0123456789", k=200)) for n in range(20)]
+    swapped = [t[56:64] + t[8:56] + t[:8] + t[64:] for t in texts]  # made up: as in tables of numbers
+    rows = spark.createDataFrame(list(enumerate(texts + swapped)), "doc_id long, text string")
+    assert {r["n_removed"] for r in repeats.remove_repeats(rows).collect()} == {0}
+
+
 def test_token_counts_equal_the_library(docs, texts, monkeypatch):
     library = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
