@@ -57,7 +57,9 @@ def orphan_stream(feed: DataFrame, parent: DataFrame, column: str, parent_column
     """Running counts of feed rows whose key has no stored parent row."""
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
     counts = feed.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(keys, column, "left_anti")  # after counting, a busy key is one row
+    # After counting, a busy key is one row. Sorting both sides keeps the keys off the Spark driver,
+    # which would broadcast them anew for every batch.
+    return counts.join(keys.hint("merge"), column, "left_anti")
 
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "append") -> None:

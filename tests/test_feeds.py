@@ -1,6 +1,7 @@
 from contextlib import contextmanager
 
 from keyloom.sources.tables import with_position
+from keyloom.streaming import feeds
 
 
 def plan_of(df) -> str:
@@ -23,3 +24,10 @@ def test_positions_do_not_move_the_table(spark, tmp_path):
         placed = with_position(spark.read.parquet(f"{tmp_path}/rows"))
         assert "SortMergeJoin" not in plan_of(placed)
         assert sorted(r["_pos"] for r in placed.collect()) == list(range(100))
+
+
+def test_orphan_check_keeps_keys_off_the_driver(spark):
+    feed = spark.createDataFrame([(1,), (2,), (2,), (None,)], "account long")
+    found = feeds.orphan_stream(feed, spark.range(2), "account", "id")
+    assert "Broadcast" not in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [(2, 2)]
