@@ -55,18 +55,16 @@ class UpsertTable:
 
     def merge(self, batch: DataFrame, number: int) -> None:
         """Take in batch ``number`` of a stream. Rows without a key are refused."""
-        rows = newest(batch, self.key, self.version).withColumn(RANGE, self.range_of()).persist()
-        touched = [r[0] for r in rows.select(RANGE).distinct().collect()]
+        touched = [r[0] for r in batch.select(self.range_of().alias(RANGE)).distinct().collect()]
         if None in touched:
             raise ValueError(f"a row of batch {number} has no {self.key}")
         held = {r: folder for r, folder in self.ranges(before=number).items() if r in touched}
-        merged = newest(rows.drop(RANGE).unionByName(self.read(held)), self.key, self.version)
+        merged = newest(batch.unionByName(self.read(held)), self.key, self.version)
         attempt = uuid.uuid4().hex
         target = f"{self.folder}/rows/{number}-{attempt}"
         merged.withColumn(RANGE, self.range_of()).repartition(RANGE).write.partitionBy(RANGE).parquet(target)
         commit = [(number, attempt, r, target) for r in touched]
         self.spark.createDataFrame(commit, COMMIT).coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
-        rows.unpersist()
 
     def follow(self, feed: DataFrame, checkpoint: str) -> None:
         """Merge everything that the feed holds now."""

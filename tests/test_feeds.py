@@ -1,7 +1,9 @@
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from keyloom.sources.tables import with_position
-from keyloom.streaming import feeds
+from keyloom.streaming import feeds, upserts
 
 
 def plan_of(df) -> str:
@@ -31,3 +33,15 @@ def test_orphan_check_keeps_keys_off_the_driver(spark):
     found = feeds.orphan_stream(feed, spark.range(2), "account", "id")
     assert "Broadcast" not in plan_of(found)
     assert [tuple(r) for r in found.collect()] == [(2, 2)]
+
+
+def test_upsert_groups_each_batch_once(spark, tmp_path, monkeypatch):
+    grouped = []
+    newest = upserts.newest
+    monkeypatch.setattr(upserts, "newest", lambda *args: grouped.append(1) or newest(*args))
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, None)], "id long, version long, value string")
+    table = upserts.UpsertTable(spark, f"{tmp_path}/table", rows.schema, "id", "version")
+    table.merge(rows, 0)
+    table.merge(rows.withColumn("version", F.col("version") + 1).where("id = 2"), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 2, "b"), (2, 2, None)]
+    assert len(grouped) == 2
