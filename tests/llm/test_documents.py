@@ -4,7 +4,9 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,17 @@ def test_swapped_blocks_are_no_repeat(spark):
     assert {r["n_removed"] for r in repeats.remove_repeats(rows).collect()} == {0}
 
 
+def test_many_places_of_an_anchor_take_little_memory():
+    around = [random.Random(i // 2).randbytes(336) for i in range(12_000)]  # made up: each text occurs twice
+    rows = pa.table({"doc_id": range(12_000), "rank": [7] * 12_000, "start": [0] * 12_000, "around": around})
+    tracemalloc.start()
+    found = repeats.repeated_near(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"doc_id": list(range(12_000)), "first": [0] * 12_000, "last": [336] * 12_000}
+    assert peak < 25 * 336 * 12_000
+
+
 def test_token_counts_equal_the_library(docs, texts, monkeypatch):
     library = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
