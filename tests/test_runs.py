@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from csv import reader
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,28 @@ def test_chunks_merge_in_order_under_one_header(spark, tmp_path):
         assert target.read_text() == 'id,note\n3,"a,b"\n1,"line\nbreak"\n2,\n9,"say ""x"""\n0,""\n'
 
 
+def test_no_task_merges_a_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 50)  # blocks end within quoted line breaks
+    monkeypatch.setattr(csv, "write_in_one_task", None)
+    rows = [(i, 'a "b"\n,\n' * (i % 4), None if i % 3 else "") for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, note string, mark string").repartitionByRange(7, "id").sortWithinPartitions("id")
+    target = tmp_path / "rows.csv"
+    spark.range(5).coalesce(1).write.csv(f"{tmp_path}/old")  # an earlier file with Hadoop's checksums
+    csv._replace(spark, csv._part_files(spark, f"{tmp_path}/old")[0], str(target))
+    assert csv.export_table(df, f"{tmp_path}/parts", str(target)) == 200
+    with target.open(newline="") as f:
+        read = list(reader(f))
+    assert read == [["id", "note", "mark"], *[[str(i), note, ""] for i, note, _ in rows]]
+    assert rows_of(csv.read_csv(spark, str(target))) == rows_of(csv.read_csv(spark, f"{tmp_path}/parts/rows"))
+
+
+def test_one_writer_where_files_cannot_be_shared(spark, tmp_path):
+    df = spark.createDataFrame([(3, "a\nb"), (1, ""), (2, None)], "id int, note string").coalesce(1)
+    df = csv._as_written(df)
+    assert csv.write_in_one_task(df, [F.col("id")], f"{tmp_path}/parts", f"{tmp_path}/rows.csv") == 3
+    assert (tmp_path / "rows.csv").read_text() == 'id,note\n1,""\n2,\n3,"a\nb"\n'
+
+
 def test_exported_and_merged_entries_read_back(spark, odd):
     entries = load(spark, odd, "stmt_entry")
     report = {r.table_name: r for r in jobs.csv_export_tables(spark, odd).collect()}
