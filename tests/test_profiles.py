@@ -4,7 +4,7 @@ import math
 
 import duckdb
 import pytest
-from keyloom.operators import profile
+from keyloom.operators import profile, synthesize
 from pyspark.sql import functions as F
 
 from keyloom import jobs, sql_restatements
@@ -72,6 +72,13 @@ def test_shares_are_rounded_once(spark):
     assert row["r"] == 0.1234
 
 
+def test_columns_counted_apart_give_the_same_profiles(spark, odd):
+    entries = spark.read.parquet(f"{odd}/stmt_entry.parquet")
+    together = synthesize.column_profiles(entries, "stmt_entry")
+    apart = synthesize.column_profiles(entries, "stmt_entry", by_column=True)
+    assert sorted(map(str, apart.collect())) == sorted(map(str, together.collect()))
+
+
 def test_unreadable_tables_are_skipped(spark, tmp_path):
     good = spark.range(10).withColumn("name", F.lit("a"))
     bad = spark.range(10).withColumn("name", F.raise_error(F.lit("unreadable")).cast("string"))
