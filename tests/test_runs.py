@@ -93,6 +93,26 @@ def test_loaded_folder_reports_rows_and_stops_at_a_failure(spark, odd, monkeypat
         jobs.load_csv_folder(spark, odd)
 
 
+def test_generated_tables_are_loaded_where_every_executor_can_write(spark, sf0001, monkeypatch):
+    sizes = {"bank_customer": 20, "bank_account": 50, "stmt_entry": 90}
+    monkeypatch.setattr(jobs, "_planned_sizes", lambda *_: sizes)
+    before = {d.name for d in spark.catalog.listDatabases()}
+    report = {r.table_name: (r.rows_written, r.rows_loaded) for r in jobs.generate_and_load_dataset(spark, sf0001).collect()}
+    assert report == {t: (n, n) for t, n in sizes.items()}
+    (database,) = {d.name for d in spark.catalog.listDatabases()} - before
+    generator = jobs.dataset_generator(spark, sf0001)
+    for t in sizes:
+        assert rows_of(spark.table(f"{database}.{t}")) == rows_of(generator.frame(t))
+
+
+def test_appended_columns_match_by_name(spark):
+    database = jdbc.new_database(spark, "names")
+    jdbc.create_table(spark, database, "names", [("b", "string"), ("a c", "int")])
+    df = spark.createDataFrame([(1, "x"), (2, None)], "`a c` int, b string")
+    assert [jdbc.append_table(rows, database, "names") for rows in (df, df.limit(0), df)] == [2, 0, 2]
+    assert rows_of(spark.table(f"{database}.names")) == {("x", 1): 2, (None, 2): 2}
+
+
 def manifest(spark, folder):
     return json.loads(spark.read.text(f"{folder}/manifest").first()[0])
 
