@@ -111,8 +111,14 @@ def test_bank_tables(spark, folder, request):
                 return True
         return False
 
+    before = {d.name for d in spark.catalog.listDatabases()}
     rows = {t: [r.asDict() for r in df.collect()] for t, df in tables.items()}
     expected = plain(rows, constraints, broken)
     found = {(r.table_name, r.key_value, r.reason): r.rows for r in bank_jobs.load_with_quarantine(spark, data_dir).collect()}
     assert found == expected
     assert {reason for _, _, reason in found} == {"constraint", "key_conflict", "orphan", "repeat"}
+    (database,) = {d.name for d in spark.catalog.listDatabases()} - before  # in Spark's catalog, so executors can load it
+    refused = Counter()
+    for (table, _, _), n in found.items():
+        refused[table] += n
+    assert {t: spark.table(f"{database}.{t}").count() + refused[t] for t in rows} == {t: len(r) for t, r in rows.items()}
