@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -89,6 +90,28 @@ def test_swapped_blocks_are_no_repeat(spark):
     assert {r["n_removed"] for r in repeats.remove_repeats(rows).collect()} == {0}
 
 
+def test_places_of_one_common_passage_are_divided_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 100)
+    settings = {
+        "autoBroadcastJoinThreshold": "-1", "files.openCostInBytes": "128m",
+        "adaptive.coalescePartitions.enabled": "false", "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(f"spark.sql.{k}") for k in settings}
+    passage = "".join(random.Random(1).choices("0123456789", k=200))  # made up
+    docs = spark.createDataFrame([(n, passage) for n in range(4000)], "doc_id long, text string")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+        spans = repeats.repeated_spans(docs)
+        assert sorted(map(tuple, spans.collect())) == [(n, 0, 200) for n in range(4000)]
+        plan = spans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[rank#\d+L, passage#", plan)
+
+
 def test_many_places_of_an_anchor_take_little_memory():
     around = [random.Random(i // 2).randbytes(336) for i in range(12_000)]  # made up: each text occurs twice
     rows = pa.table({"doc_id": range(12_000), "rank": [7] * 12_000, "start": [0] * 12_000, "around": around})
